@@ -32,7 +32,7 @@ def seeded_hash(key, seed: int) -> Column:
 def seeded_hash_sql(key_sql: str, seed: int) -> str:
     """The same hash as a SQL expression, for checking in another engine."""
     p = MODULUS
-    x0 = f"((({key_sql}) % {p}) + {p}) % {p}"
+    x0 = f"((CAST(({key_sql}) AS BIGINT) % {p}) + {p}) % {p}"
     x1 = f"(({x0}) * 1103515245 % {p} + {seed_offset(seed)}) % {p}"
     x2 = f"(({x1}) * ({x1}) + 12345) % {p}"
     return f"((({x2}) * 16807 + ({x1})) % {p})"
