@@ -27,6 +27,7 @@ from lendscope.operators.quantiles import exact_quantiles
 from lendscope.operators.reshape import unpivot
 from lendscope.plans import features, models
 from lendscope.plans.resampling import grid_values_of, grid_table
+from lendscope.session import cut_lineage
 from lendscope.sources.exports import export_scores, run_stamp
 from lendscope.sources.tables import APPLICATION_SCHEMA, all_loans, labelled_loans, numeric_columns, read_table
 
@@ -76,7 +77,7 @@ def boosted_early_stop(spark: SparkSession, folder: str, patience: int = 10, max
 
 def cv_auc_curve(train: DataFrame, params: learners.BoostParams, k: int = 5, seed: int = 42) -> DataFrame:
     """Per round: mean and sample deviation across ``k`` stratified folds of train and test AUC."""
-    folded = sampling.kfold(train.select("loan_id", "label", "features"), "loan_id", k, ["label"], seed).cache()
+    folded = cut_lineage(sampling.kfold(train.select("loan_id", "label", "features"), "loan_id", k, ["label"], seed))
     parts = None
     for f in range(1, k + 1):
         model = learners.fit_boosted(folded.where(F.col("fold") != f), params)

@@ -18,7 +18,7 @@ from lendscope.operators import learners, metrics, sampling
 from lendscope.operators.binning import fit_kept_levels, lump_levels
 from lendscope.plans import entities, features
 from lendscope.plans.binning import LUMPED
-from lendscope.session import checkpoint_root
+from lendscope.session import checkpoint_root, cut_lineage
 from lendscope.sources.exports import export_scores, run_stamp
 from lendscope.sources.tables import all_loans
 
@@ -90,9 +90,12 @@ def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int =
     spec = main_spec(with_rate_tiers)
     design = learners.fit_design(feats.where(F.col("split") == "train"), spec)
     # One partition per core: each boosting round runs a few small jobs over
-    # the cached matrix, so the partition count sets the per-round overhead.
+    # the matrix, so the partition count sets the per-round overhead. The
+    # matrix is checkpointed to the shared folder: later fits read it back
+    # instead of replaying the feature lineage, and plans stay small.
     matrix = learners.apply_design(design, feats, spec).select("loan_id", "label", "split", "features") \
-        .repartition(spark.sparkContext.defaultParallelism).cache()
+        .repartition(spark.sparkContext.defaultParallelism)
+    matrix = cut_lineage(matrix).cache()
     return Prepared(matrix, spec, design)
 
 
