@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
+from lendscope.session import ensure_checkpoint_dir
 
 MISSING_NUMBER = -999.0
 MISSING_LEVEL = "NA"
@@ -110,13 +111,14 @@ def boosted_trees(params: BoostParams, label_col: str = "label", features_col: s
                         maxDepth=int(params.max_depth), stepSize=float(params.eta),
                         subsamplingRate=float(params.subsample), featureSubsetStrategy=strategy,
                         minInstancesPerNode=max(1, int(math.ceil(4 * params.min_child_weight))),
-                        maxBins=max_bins, seed=params.seed, cacheNodeIds=True, checkpointInterval=-1)
+                        maxBins=max_bins, seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
     if params.scale_pos_weight != 1:
         gbt.setWeightCol("_w")
     return gbt
 
 
 def fit_boosted(train: DataFrame, params: BoostParams, label_col: str = "label") -> GBTClassificationModel:
+    ensure_checkpoint_dir(train.sparkSession)
     data = with_class_weight(train, label_col, params.scale_pos_weight) if params.scale_pos_weight != 1 else train
     return boosted_trees(params, label_col).fit(data)
 

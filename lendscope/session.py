@@ -50,8 +50,16 @@ def cut_lineage(df):
     Used between the iterations of long tuning loops so that plans stay
     small and a lost executor does not replay the whole history.
     """
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's reliable checkpoints below the shared checkpoint folder.
+
+    Iterative learners (boosted trees) checkpoint their per-round state there,
+    which keeps task closures small over hundreds of rounds.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
