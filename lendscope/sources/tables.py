@@ -1,7 +1,7 @@
 """Declared schemas and readers for the loan tables.
 
 Every reader passes an explicit schema, so no job depends on inference and
-a file that drifts from the contract fails at scan time. Readers select only
+a file that drifts from the declared schema fails at scan time. Readers select only
 what the caller needs later; Catalyst prunes the Parquet scan to those
 columns and pushes filters into it.
 """
