@@ -11,7 +11,8 @@ by what they learn (holdout AUC), never by equality with another library.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,6 +118,21 @@ def boosted_trees(params: BoostParams, label_col: str = "label", features_col: s
     return gbt
 
 
+# Independent fits (folds, grid points, candidates) submitted at once. Each
+# boosting round is a few small Spark jobs whose cost is mostly scheduling,
+# so concurrent fits fill the cores that one fit leaves idle, as Spark ML's
+# CrossValidator does with its ``parallelism`` setting.
+FIT_PARALLELISM = 4
+
+
+def run_fits(fits: Sequence[Callable[[], object]], parallelism: int = FIT_PARALLELISM) -> list:
+    """Run independent Spark fits from a few driver threads; results keep the input order."""
+    if parallelism <= 1 or len(fits) <= 1:
+        return [fit() for fit in fits]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
+        return list(pool.map(lambda fit: fit(), fits))
+
+
 def fit_boosted(train: DataFrame, params: BoostParams, label_col: str = "label") -> GBTClassificationModel:
     ensure_checkpoint_dir(train.sparkSession)
     data = with_class_weight(train, label_col, params.scale_pos_weight) if params.scale_pos_weight != 1 else train

@@ -78,9 +78,10 @@ def boosted_early_stop(spark: SparkSession, folder: str, patience: int = 10, max
 def cv_auc_curve(train: DataFrame, params: learners.BoostParams, k: int = 5, seed: int = 42) -> DataFrame:
     """Per round: mean and sample deviation across ``k`` stratified folds of train and test AUC."""
     folded = cut_lineage(sampling.kfold(train.select("loan_id", "label", "features"), "loan_id", k, ["label"], seed))
+    fitted = learners.run_fits([lambda f=f: learners.fit_boosted(folded.where(F.col("fold") != f), params)
+                                for f in range(1, k + 1)])
     parts = None
-    for f in range(1, k + 1):
-        model = learners.fit_boosted(folded.where(F.col("fold") != f), params)
+    for f, model in enumerate(fitted, start=1):
         tagged = folded.withColumn("part", F.when(F.col("fold") == f, F.lit("test")).otherwise(F.lit("train")))
         aucs = learners.auc_by_round(model, tagged, group_cols=["part"]).withColumn("fold", F.lit(f))
         parts = aucs if parts is None else parts.unionByName(aucs)
@@ -116,12 +117,15 @@ def holdout_grid_search(spark: SparkSession, folder: str, grid: str = "rate_roun
     for t in trials:
         by_eta.setdefault(t["params"]["eta"], []).append(t)
     rows = []
-    for eta, ts in by_eta.items():
-        most = max(int(t["params"].get("nrounds", 100)) for t in ts)
-        model = learners.fit_boosted(_train(prep), learners.BoostParams(eta=eta, max_depth=max_depth, nrounds=most))
+    most = {eta: max(int(t["params"].get("nrounds", 100)) for t in ts) for eta, ts in by_eta.items()}
+    fitted = learners.run_fits([
+        lambda eta=eta: learners.fit_boosted(_train(prep), learners.BoostParams(eta=eta, max_depth=max_depth,
+                                                                                nrounds=most[eta]))
+        for eta in by_eta])
+    for (eta, ts), model in zip(by_eta.items(), fitted):
         curve = {r["round"]: r["auc"] for r in learners.auc_by_round(model, holdout).collect()}
         for t in ts:
-            n = t["params"].get("nrounds", most)
+            n = t["params"].get("nrounds", most[eta])
             rows.append((t["trial"], float(eta), float(n), curve.get(int(n))))
     out = spark.createDataFrame(rows, "trial int, eta double, nrounds double, holdout_auc double")
     return out.withColumn("rank", F.row_number().over(

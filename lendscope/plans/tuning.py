@@ -133,9 +133,11 @@ def random_search_job(spark: SparkSession, folder: str, n: int = 100, k: int = 5
         params = learners.BoostParams(eta=p.get("eta", 0.3), max_depth=int(p.get("max_depth", 6)),
                                       subsample=p.get("subsample", 1.0), nrounds=rounds,
                                       min_child_weight=p.get("min_child_weight", 1.0), seed=seed)
+        fitted = learners.run_fits([lambda f=f, params=params: learners.fit_boosted(data.where(F.col("fold") != f),
+                                                                                     params)
+                                    for f in range(1, k + 1)])
         per_fold = None
-        for f in range(1, k + 1):
-            model = learners.fit_boosted(data.where(F.col("fold") != f), params)
+        for f, model in enumerate(fitted, start=1):
             err = _error_by_round(model, data.where(F.col("fold") == f))
             per_fold = err if per_fold is None else per_fold.unionByName(err)
         curve = per_fold.groupBy("round").agg(F.avg("error").alias("error")).orderBy("round").collect()
@@ -205,8 +207,9 @@ def adaptive_tuning_job(spark: SparkSession, folder: str, init_points: int = 10,
 
 def _cv_error(data: DataFrame, estimator, k: int, folds_col: str = "fold") -> list[float]:
     errors = []
-    for f in range(1, k + 1):
-        model = estimator.fit(data.where(F.col(folds_col) != f))
+    fitted = learners.run_fits([lambda f=f: estimator.copy().fit(data.where(F.col(folds_col) != f))
+                                for f in range(1, k + 1)])
+    for f, model in enumerate(fitted, start=1):
         pred = model.transform(data.where(F.col(folds_col) == f))
         errors.append(pred.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0])
     return errors
@@ -259,13 +262,16 @@ def kappa_model_selection(spark: SparkSession, folder: str, repeats: int = 2, k:
     rows = []
     for method, settings, est in candidates:
         kappas = []
-        for r in range(1, repeats + 1):
-            data = folds.where(F.col("repeat") == r)
-            for f in range(1, k + 1):
-                model = est.setLabelCol("label").fit(data.where(F.col("fold") != f))
-                pred = model.transform(data.where(F.col("fold") == f)).withColumn("_g", F.lit(1))
-                cm = metrics.confusion_counts(pred.withColumn("score", F.col("prediction")), ["_g"], 0.5)
-                kappas.append(metrics.accuracy_kappa(cm, ["_g"]).first()["kappa"])
+        est = est.setLabelCol("label")
+        cells = [(r, f) for r in range(1, repeats + 1) for f in range(1, k + 1)]
+        fitted = learners.run_fits([
+            lambda r=r, f=f: est.copy().fit(folds.where((F.col("repeat") == r) & (F.col("fold") != f)))
+            for r, f in cells])
+        for (r, f), model in zip(cells, fitted):
+            held = folds.where((F.col("repeat") == r) & (F.col("fold") == f))
+            pred = model.transform(held).withColumn("_g", F.lit(1))
+            cm = metrics.confusion_counts(pred.withColumn("score", F.col("prediction")), ["_g"], 0.5)
+            kappas.append(metrics.accuracy_kappa(cm, ["_g"]).first()["kappa"])
         vals = [v for v in kappas if v is not None and not math.isnan(v)]
         rows.append((method, settings, float(np.mean(vals)) if vals else None,
                      float(np.std(vals, ddof=1)) if len(vals) > 1 else None))
