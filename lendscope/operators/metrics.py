@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.running import BUCKET, prefix_sums, with_value_buckets
+from lendscope.session import cut_lineage
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -70,16 +71,22 @@ def class_metrics(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def threshold_counts(scored: DataFrame, group_cols: Sequence[str], positive: int = 1,
-                     score_col: str = "score", label_col: str = "label", buckets: int = 64) -> DataFrame:
+                     score_col: str = "score", label_col: str = "label", buckets: int = 64,
+                     materialize: bool = False) -> DataFrame:
     """One row per group and distinct score, highest score first.
 
     Columns: ``group_cols, cutoff, pos, neg`` (rows at that score), ``tp, fp``
-    (rows with ``score >= cutoff``), ``P, N`` (group totals).
+    (rows with ``score >= cutoff``), ``P, N`` (group totals). The per-score
+    counts feed the bucket bounds and every part of the running total; with
+    ``materialize`` they are checkpointed once to the shared checkpoint
+    folder, so a large scored input is scanned and joined only once.
     """
     g = list(group_cols)
     y = F.col(label_col) == positive
     per_score = scored.groupBy(*g, F.col(score_col).cast("double").alias("cutoff")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
+    if materialize:
+        per_score = cut_lineage(per_score)
     per_score = with_value_buckets(per_score, g, "cutoff", buckets=buckets, descending=True)
     rows, _ = prefix_sums(per_score, g, [F.col("cutoff").desc()], ["pos", "neg"])
     return rows.select(*g, "cutoff", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"),

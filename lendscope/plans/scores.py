@@ -81,7 +81,7 @@ def class_metrics(spark: SparkSession, folder: str, cutoff: float = 0.5) -> Data
 
 
 def _thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.threshold_counts(scored_labels(spark, folder), RUN)
+    return metrics.threshold_counts(scored_labels(spark, folder), RUN, materialize=True)
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
