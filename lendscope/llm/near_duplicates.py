@@ -150,13 +150,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
-    Returns key, set_digest, n_shingles (distinct shingles of ``words`` words), component_id (the smallest key
+    Returns key, text_id (xxhash64 of the text), n_shingles (distinct shingles of ``words`` words), component_id (the smallest key
     in the group) and kept (whether the row has that key), one row for each row of ``docs``. Two documents are linked if
     100 * intersection >= ``percent`` * union of their sets. A text with fewer words is one shingle; a text
     without words, or null, has none and is linked with nothing. Rows without a key come last in their group; a group of
     only such rows keeps them. Repeated rows are linked with each other. Other columns are ignored.
     """
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)).alias("id"), F.col(text).alias("text"),
+                       F.xxhash64(text).alias("text_id"))
 
     def make_sketches():
         table = WordHashes()
@@ -200,10 +201,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = block_links(sets, "component", "shingles", "size", 1_000_000, lambda x, n: set_links(x, n, percent))
     parts = connected_components(links, "links")
 
-    grouped = sketched.select("id", "size", "node").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    grouped = sketched.select("id", "text_id", "size", "node").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     lowest = grouped.where("part is not null").groupBy("part").agg(F.min("id").alias("lowest"))
     return (grouped.join(lowest, "part", "left").withColumn("lowest", F.coalesce("lowest", "id"))
-            .select(F.expr(f"nullif(id, {LAST_ID})").alias(key), F.col("node").alias("set_digest"), F.col("size").alias("n_shingles"),
+            .select(F.expr(f"nullif(id, {LAST_ID})").alias(key), "text_id", F.col("size").alias("n_shingles"),
                     F.expr(f"nullif(lowest, {LAST_ID})").alias("component_id"), (F.col("id") == F.col("lowest")).alias("kept")))
 
 

@@ -178,15 +178,15 @@ def held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def fit_on_folder(spark: SparkSession, folder: str) -> ToxicityModel:
-    """Fit on the labelled documents of a folder that aren't held out."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic in (0, 1)").where(~held_out(F.col("doc_id")))
-    return fit_toxicity(docs.join(labels.select("doc_id", "toxic").distinct(), "doc_id"))
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the documents that have a label and aren't held out; ``labels`` has doc_id and toxic."""
+    known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, and whether it reaches 0.7."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return score_toxicity(docs, fit_on_folder(spark, folder), name="score").select(
+    model = fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_toxicity(docs, model, name="score").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
