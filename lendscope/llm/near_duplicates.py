@@ -118,17 +118,19 @@ def set_links(sets: list[bytes], sizes: list[int], least: int) -> Iterator[tuple
     return spanning_links(len(counts), linked)
 
 
-def block_links(rows: DataFrame, group: str, value: str, weight: str, block_weight: int,
+def block_links(members: DataFrame, group: str, weight: str, values: DataFrame, value: str, block_weight: int,
                 find: Callable[[list[bytes], list[int]], Iterator[tuple[int, int]]]) -> DataFrame:
     """Links a, b between the nodes of each group, found by comparing its blocks two by two.
 
-    ``rows`` has the columns ``group``, node, size and ``value``; a block has about ``block_weight`` of the sum of ``weight``.
+    ``members`` has the columns ``group``, node and ``weight``; a block has about ``block_weight`` of its sum. ``values`` has node, size
+    and ``value``; only nodes that share a group with others fetch theirs.
     """
-    totals = (rows.groupBy(group).agg(F.count("*").alias("members"), F.sum(weight).alias("total")).where("members > 1")
+    totals = (members.groupBy(group).agg(F.count("*").alias("members"), F.sum(weight).alias("total")).where("members > 1")
               .select(group, F.ceil(F.col("total") / block_weight).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = (rows.join(totals, group).withColumn("own", own).withColumn("other", F.explode(others))
+    pairs = (members.select(group, "node").join(totals, group).join(values.select("node", "size", value), "node")
+             .withColumn("own", own).withColumn("other", F.explode(others))
              .groupBy(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
              .agg(F.collect_list(F.struct("node", "size", value)).alias("members")).where(F.size("members") > 1).select("members"))
 
@@ -178,10 +180,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketched = stored(with_arrow_columns(rows, "text", fields, make_sketches).drop("text"), "sketches")
 
     # Sets too small to be similar without being equal have no sketch.
-    nodes = (sketched.where("sketch is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
-    banded = nodes.select("node", "size", "sketch", F.lit(1).alias("one"), F.explode("bands").alias("band"))
-    likely_links = block_links(banded, "band", "sketch", "one", 2000, lambda x, n: sketch_links(x, n, percent / 100))
+    nodes = sketched.where("sketch is not null")
+    banded = nodes.select("node", "bands").dropDuplicates(["node"]).select("node", F.lit(1).alias("one"), F.explode("bands").alias("band"))
+    likely_links = block_links(banded, "band", "one", nodes.dropDuplicates(["node"]), "sketch", 2000,
+                               lambda x, n: sketch_links(x, n, percent / 100))
     groups = connected_components(likely_links, "likely-links")
 
     def make_sets():
@@ -197,8 +199,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     fields = StructType([StructField("shingles", BinaryType()), StructField("found", BinaryType())])
     # Rows may share a key but not a text: only the text whose set is the wanted one counts.
     sets = (with_arrow_columns(rows.join(wanted, "id"), "text", fields, make_sets).where("found = node")
-            .select("component", "node", "size", "shingles").dropDuplicates(["node"]))
-    links = block_links(sets, "component", "shingles", "size", 1_000_000, lambda x, n: set_links(x, n, percent))
+            .select("node", "size", "shingles").dropDuplicates(["node"]))
+    links = block_links(wanted, "component", "size", sets, "shingles", 1_000_000, lambda x, n: set_links(x, n, percent))
     parts = connected_components(links, "links")
 
     grouped = sketched.select("id", "text_id", "size", "node").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
