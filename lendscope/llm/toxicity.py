@@ -76,7 +76,7 @@ def strongest(text: str, table: np.ndarray) -> list[float]:
     return [float(top[1]), float(top[0]), float(np.log1p(len(found)))]
 
 
-def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 600, strength: float = 1e-6) -> np.ndarray:
+def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 500, strength: float = 1e-6) -> np.ndarray:
     """Fit the machine; returns its weight for each subsequence.
 
     ``toxic`` and ``clean`` are the shares of toxic and clean texts with each word. A word counts as a
@@ -88,7 +88,7 @@ def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmark
     spread = contrast[::max(1, 4 * len(words) // landmarks)]
     chosen = np.unique(np.concatenate([contrast[:landmarks * 3 // 4], spread]))
     ends = np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner, minlength=len(words)))
-    kernel = np.empty((len(words), len(chosen)))
+    kernel = np.empty((len(words), len(chosen)), np.float32)
     for column, i in enumerate(chosen.tolist()):
         own, one = ends[0][ends[1][i - 1] if i else 0:ends[1][i]], np.zeros(CLASSES ** 3)
         np.add.at(one, feature[own], weight[own] / norm[i])
@@ -96,16 +96,17 @@ def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmark
     values, vectors = np.linalg.eigh(kernel[chosen])
     good = values > 1e-3
     to_space = vectors[:, good] / np.sqrt(values[good])
-    x = kernel @ to_space
-    total = toxic + ODDS_AGAINST * clean
-    examples = np.concatenate([toxic, ODDS_AGAINST * clean]) / total.sum()
-    signs = np.repeat([1.0, -1.0], len(words))
-    x = np.concatenate([x, x])
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):  # Newton steps on the squared hinge loss; the words without a bias term
-        inside = signs * (x @ beta) < 1
-        own, w = x[inside], examples[inside, None]
-        new = np.linalg.solve(own.T @ (own * w) + strength * np.eye(len(beta)), own.T @ (w[:, 0] * signs[inside]))
+    pieces = [slice(i, i + 2048) for i in range(0, len(words), 2048)]
+    total, beta = (toxic + ODDS_AGAINST * clean).sum(), np.zeros(to_space.shape[1])
+    for _ in range(30):  # Newton steps on the squared hinge loss, a piece of the words at a time
+        square, slope = strength * np.eye(len(beta)), np.zeros(len(beta))
+        for piece in pieces:
+            x = kernel[piece] @ to_space
+            value = x @ beta
+            up, down = np.where(value < 1, toxic[piece], 0) / total, np.where(value > -1, ODDS_AGAINST * clean[piece], 0) / total
+            square += x.T @ (x * (up + down)[:, None])
+            slope += x.T @ (up - down)
+        new = np.linalg.solve(square, slope)
         if np.allclose(new, beta, atol=1e-6):
             break
         beta = new
@@ -144,7 +145,7 @@ def _strongest_words(docs: DataFrame, text: str, table: np.ndarray) -> DataFrame
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", texts_per_class: int = 5000,
-                 words: int = 25_000) -> ToxicityModel:
+                 words: int = 20_000) -> ToxicityModel:
     """Fit on rows with a label of 0 or 1; other labels are ignored, and null texts count as empty.
 
     At most ``texts_per_class`` texts of each class are used, chosen by a hash, and of their words the ``words`` most frequent
