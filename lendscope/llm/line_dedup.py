@@ -100,8 +100,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     body = F.coalesce(F.col(text), F.lit(""))
     own = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)).alias("order_id"),
                       F.xxhash64(body).alias("text_id"), F.split(body, "\n", -1).alias("lines"))
-    edges = docs.select(F.col(key).cast("double").alias("id")).approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)
-    bounds = [None, *sorted({int(x) for x in edges}), None]
+    shares = [i / batches for i in range(1, batches)]
+    edges = docs.agg(F.percentile_approx(F.col(key).cast("long"), shares, 1000)).first()[0] if shares else None
+    bounds = [None, *sorted(set(edges or [])), None]
     runs, parts = LineRuns(docs.sparkSession), []
     for low, high in zip(bounds, bounds[1:]):
         batch = own
