@@ -135,7 +135,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, key: s
             .select(F.col(key).cast("long").alias("id"), whole.alias("vector"), is_query.alias("is_query")))
     total = rows.count()
     trees = _packed(rows.select("id", "vector").repartitionByRange(max(1, -(-total // TREE_ROWS)), "id"), TREE_ROWS, MetricTree)
-    asked = rows.where("is_query").select("id", "vector").dropDuplicates(["id"]).repartition("id")
+    asked = rows.where("is_query").select("id", "vector").dropDuplicates(["id"])
+    asked = asked.repartition(max(1, -(-asked.count() // QUERY_ROWS)))
     queries = _packed(asked, QUERY_ROWS, lambda ids, table: (ids, table))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
