@@ -38,7 +38,7 @@ def parse_dmy(text) -> Column:
     yy = F.substring(t, 7, 2).cast("int")
     year = F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     iso = F.concat(year.cast("string"), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2))
-    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def fix_century(d, as_of=DEFAULT_AS_OF) -> Column:

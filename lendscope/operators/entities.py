@@ -3,7 +3,8 @@
 Loans cluster on a few hot entities (one branch can hold a tenth of all
 loans). Aggregating by entity is safe because partial aggregation collapses
 a hot key before the shuffle. Encoding loans is a join of the loan table
-with a lookup that has one row per entity, done by :func:`lookup_join`.
+with a lookup that has one row per entity; Spark picks the join from the
+lookup's size in bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.quantiles import exact_quantiles
-from lendscope.operators.reshape import lookup_join
+from lendscope.session import cut_lineage
 
 TIER_LABELS = ("Low", "Med", "High")
 
@@ -71,11 +72,11 @@ def attach_by_entity(loans: DataFrame, table: DataFrame, id_columns: dict[str, s
     ID get NULLs.
     """
     out = loans
-    table = table.cache()
+    table = cut_lineage(table)  # six joins read it
     for col, prefix in id_columns.items():
         lookup = table.where(F.col("entity") == col).select(
             F.col("entity_value").alias(col), *[F.col(v).alias(f"{prefix}_{v}") for v in value_columns])
-        out = lookup_join(out, lookup, col, "left")
+        out = out.join(lookup, col, "left")
     return out
 
 

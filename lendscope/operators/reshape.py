@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever sent whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def unpivot(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name_col: str = "column_name",
             value_col: str = "value", value_type: str | None = "double") -> DataFrame:
     """Wide to long: one row per input row and listed column, in a single projection."""
@@ -20,21 +16,6 @@ def unpivot(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name_col
     return df.select(*keep, F.explode(pairs).alias("_kv")).select(*keep, f"_kv.{name_col}", f"_kv.{value_col}")
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fitted lookup (one row per key) onto ``df``.
-
-    The lookup is counted first. Under ``row_limit`` rows it is broadcast,
-    so the large side is not shuffled at all; above it the join is a
-    shuffle join, and a key that is hot in ``df`` is split by adaptive
-    skew-join handling because the lookup side holds that key only once.
-    """
-    lookup = lookup.cache()
-    if lookup.count() <= row_limit:
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)
-
-
 def one_row(df: DataFrame) -> dict:
     """The single row of a global aggregate as a dict of plain values."""
     row = df.first()

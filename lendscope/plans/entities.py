@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import entities
@@ -39,13 +39,17 @@ def fit_entity_tiers(train: DataFrame) -> DataFrame:
     return entities.entity_tier_table(entity_profile_table(train), TIER_METRICS)
 
 
-def apply_entity_tiers(loans: DataFrame, tier_table: DataFrame, id_columns=ENTITY_COLUMNS) -> DataFrame:
-    """Adds ``<entity>_<tier>`` columns; missing tiers get the most frequent tier of the output."""
+def apply_entity_tiers(loans: DataFrame, tier_table: DataFrame, id_columns=ENTITY_COLUMNS,
+                       fill_from: Column | None = None) -> DataFrame:
+    """Adds ``<entity>_<tier>`` columns; missing tiers get the most frequent tier.
+
+    ``fill_from`` selects the loans that decide which tier is most frequent;
+    by default all of them do.
+    """
     prefixes = {c: ENTITY_PREFIX[c] for c in id_columns}
     out = entities.attach_by_entity(loans, tier_table, prefixes, list(TIER_METRICS))
     tier_cols = [f"{p}_{t}" for p in prefixes.values() for t in TIER_METRICS]
-    out = out.cache()
-    fill = entities.modes(out, tier_cols)
+    fill = entities.modes(out if fill_from is None else out.where(fill_from), tier_cols)
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(fill[c])) for c in tier_cols})
 
 

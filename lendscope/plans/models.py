@@ -1,6 +1,6 @@
 """Model jobs: the loan feature recipe, boosted-tree fits, holdout checks and scoring.
 
-Fitted transforms (entity tiers, lumped levels, category indexes) are
+Fitted transforms (entity tiers, category indexes) are
 always fitted on the training rows of the split and then applied to every
 loan. Scores are joined to loans by ``loan_id``, never by position.
 """
@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import learners, metrics, sampling
-from lendscope.operators.binning import fit_kept_levels, lump_levels
 from lendscope.plans import entities, features
-from lendscope.plans.binning import LUMPED
 from lendscope.session import checkpoint_root, cut_lineage
 from lendscope.sources.exports import export_scores, run_stamp
 from lendscope.sources.tables import all_loans
@@ -43,6 +41,9 @@ MAIN_PARAMS = learners.BoostParams(eta=0.1, max_depth=3, subsample=0.8, colsampl
 
 DEFAULT_SEED = 42
 
+# Loans in one partition of the feature matrix; a small matrix has eight.
+LOANS_PER_PARTITION = 250_000
+
 
 def tier_columns(with_rate: bool = True) -> list[str]:
     tiers = [t for t in entities.TIER_METRICS if with_rate or t != "rate_tier"]
@@ -51,13 +52,13 @@ def tier_columns(with_rate: bool = True) -> list[str]:
 
 def loan_features(train: DataFrame, loans: DataFrame, with_rate_tiers: bool = True,
                   as_of=features.DEFAULT_AS_OF) -> DataFrame:
-    """The main feature recipe for ``loans``, with every fitted transform fitted on ``train``."""
+    """The main feature recipe for ``loans``, with every fitted transform fitted on ``train``.
+
+    ``loans`` has the column ``split``; its rows marked ``train`` are those of ``train``.
+    """
     cleaned = features.clean_loans(loans, as_of)
-    train_clean = features.with_tenures(train)
-    kept = fit_kept_levels(train_clean, {src: t for _, src, t in LUMPED})
-    cleaned = cleaned.withColumns({name: lump_levels(F.col(src), kept[src]) for name, src, _ in LUMPED})
     tiers = entities.fit_entity_tiers(train)
-    return entities.apply_entity_tiers(cleaned, tiers)
+    return entities.apply_entity_tiers(cleaned, tiers, fill_from=F.col("split") == "train")
 
 
 def main_spec(with_rate_tiers: bool = True) -> learners.FeatureSpec:
@@ -84,17 +85,18 @@ def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int =
     labelled = loans.where(F.col("source") == "train")
     split = sampling.stratified_split(labelled.select("loan_id", "label"), "loan_id", ["label"], p, seed) \
         .select("loan_id", "split")
-    loans = loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score")))
+    loans = cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
     train = loans.where(F.col("split") == "train")
     feats = loan_features(train, loans, with_rate_tiers)
     spec = main_spec(with_rate_tiers)
     design = learners.fit_design(feats.where(F.col("split") == "train"), spec)
-    # One partition per core: each boosting round runs a few small jobs over
-    # the matrix, so the partition count sets the per-round overhead. The
-    # matrix is checkpointed to the shared folder: later fits read it back
+    # Row sampling follows the partitions and the order in them, so both depend
+    # on the loans alone: a seed gives the same scores on any number of cores.
+    # The matrix is checkpointed to the shared folder: later fits read it back
     # instead of replaying the feature lineage, and plans stay small.
+    parts = max(8, loans.count() // LOANS_PER_PARTITION)
     matrix = learners.apply_design(design, feats, spec).select("loan_id", "label", "split", "features") \
-        .repartition(spark.sparkContext.defaultParallelism)
+        .repartition(parts, "loan_id").sortWithinPartitions("loan_id")
     matrix = cut_lineage(matrix).cache()
     return Prepared(matrix, spec, design)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
 from lendscope.operators.quantiles import quantile_columns
-from lendscope.sources.exports import export_scores
+from lendscope.sources.exports import export_scores, new_export_folder
 from lendscope.sources.tables import labelled_loans, read_table
 
 # Decision cutoffs the studies compared.
@@ -40,21 +40,19 @@ def scored_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_export(spark: SparkSession, folder: str, run_id: int = 1, output: str | None = None,
                  stamp: str | None = None) -> DataFrame:
-    """One run's scores as ``UniqueID, loan_default``; written as a stamped CSV when ``output`` is given."""
+    """One run's scores as ``UniqueID, loan_default``, written as a stamped CSV below ``output`` or the shared export folder."""
     out = run_scores(spark, folder).where(F.col("run_id") == run_id).select(
         F.col("loan_id").alias("UniqueID"), F.col("score").alias("loan_default"))
-    if output is not None:
-        export_scores(out, output, f"scores_run{run_id}", stamp)
+    export_scores(out, output or new_export_folder(spark), f"scores_run{run_id}", stamp)
     return out
 
 
 def label_export(spark: SparkSession, folder: str, run_id: int = 1, cutoff: float = 0.5,
                  output: str | None = None, stamp: str | None = None) -> DataFrame:
-    """One run's 0/1 decisions (score strictly above ``cutoff``)."""
+    """One run's 0/1 decisions (score strictly above ``cutoff``), written as :func:`score_export` writes scores."""
     out = run_scores(spark, folder).where(F.col("run_id") == run_id).select(
         F.col("loan_id").alias("UniqueID"), (F.col("score") > cutoff).cast("int").alias("loan_default"))
-    if output is not None:
-        export_scores(out, output, f"decisions_run{run_id}", stamp)
+    export_scores(out, output or new_export_folder(spark), f"decisions_run{run_id}", stamp)
     return out
 
 

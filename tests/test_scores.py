@@ -14,3 +14,11 @@ JOBS = ["score_export", "label_export", "apply_threshold", "confusion_matrix", "
 def test_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_matches_sql(getattr(scores, name)(spark, folder), folder, name)
+
+
+def test_exports_write_one_csv_with_a_header(spark, scratch_dir):
+    out = scores.score_export(spark, data_dir(), output=f"{scratch_dir}/csv", stamp="x")
+    read = spark.read.option("header", True).csv(f"{scratch_dir}/csv/scores_run1_x")
+    assert read.columns == ["UniqueID", "loan_default"]
+    assert read.count() == out.count() > 0
+    assert len(read.inputFiles()) == 1
