@@ -74,3 +74,11 @@ def entity_count_rate(spark: SparkSession, folder: str) -> DataFrame:
     out = apply_count_rate(all_loans(spark, folder).select("loan_id", *COUNT_RATE_COLUMNS), prof)
     return out.select("loan_id", *[f"{ENTITY_PREFIX[c]}_{m}" for c in COUNT_RATE_COLUMNS
                                    for m in ("loans", "default_rate")])
+
+
+def rate_interaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate of each loan's pincode times that of its employee; NULL if either has no labelled loan."""
+    ids = {c: ENTITY_PREFIX[c] for c in ("pincode_id", "employee_id")}
+    rates = entities.entity_profile(labelled_loans(spark, folder), list(ids), "disbursed_amount")
+    out = entities.attach_by_entity(all_loans(spark, folder).select("loan_id", *ids), rates, ids, ["default_rate"])
+    return out.select("loan_id", (F.col("pincode_default_rate") * F.col("employee_default_rate")).alias("rate_interaction"))

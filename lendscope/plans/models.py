@@ -51,13 +51,17 @@ def tier_columns(with_rate: bool = True) -> list[str]:
 
 
 def loan_features(train: DataFrame, loans: DataFrame, with_rate_tiers: bool = True,
-                  as_of=features.DEFAULT_AS_OF) -> DataFrame:
+                  as_of=features.DEFAULT_AS_OF, rates_from: DataFrame | None = None) -> DataFrame:
     """The main feature recipe for ``loans``, with every fitted transform fitted on ``train``.
 
     ``loans`` has the column ``split``; its rows marked ``train`` are those of ``train``.
+    ``rates_from`` gives other loans to fit the default-rate tiers on.
     """
     cleaned = features.clean_loans(loans, as_of)
     tiers = entities.fit_entity_tiers(train)
+    if rates_from is not None:
+        rates = entities.fit_entity_tiers(rates_from).select("entity", "entity_value", "rate_tier")
+        tiers = tiers.drop("rate_tier").join(rates, ["entity", "entity_value"], "full")
     return entities.apply_entity_tiers(cleaned, tiers, fill_from=F.col("split") == "train")
 
 
@@ -75,11 +79,13 @@ class Prepared:
 
 
 def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED,
-                   with_rate_tiers: bool = True) -> Prepared:
+                   with_rate_tiers: bool = True, rates_from_all: bool = False) -> Prepared:
     """Distinct loans of both tables with a stratified split and their feature vectors.
 
     ``split`` is ``train`` or ``holdout`` for labelled loans and ``score``
     for loans to score. The matrix is cached: fits and scoring reuse it.
+    With ``rates_from_all`` the default-rate tiers also see the holdout's
+    labels, which only serves to measure how much that leaks.
     """
     loans = all_loans(spark, folder)
     labelled = loans.where(F.col("source") == "train")
@@ -87,7 +93,8 @@ def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int =
         .select("loan_id", "split")
     loans = cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
     train = loans.where(F.col("split") == "train")
-    feats = loan_features(train, loans, with_rate_tiers)
+    feats = loan_features(train, loans, with_rate_tiers,
+                          rates_from=loans.where(F.col("split") != "score") if rates_from_all else None)
     spec = main_spec(with_rate_tiers)
     design = learners.fit_design(feats.where(F.col("split") == "train"), spec)
     # Row sampling follows the partitions and the order in them, so both depend
@@ -155,6 +162,22 @@ def loan_default_scoring_job(spark: SparkSession, folder: str, params: learners.
     return out
 
 
+def entity_rate_holdout_leak(spark: SparkSession, folder: str, params: learners.BoostParams = MAIN_PARAMS,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout ROC area of the main model with default-rate tiers fitted on training loans and on all labelled loans.
+
+    The gap between the two rows is what tiers fitted on all loans leak.
+    """
+    rows = []
+    for fitted_on in ("training", "all"):
+        matrix = prepare_matrix(spark, folder, seed=seed, rates_from_all=fitted_on == "all").matrix
+        train, holdout = (matrix.where(F.col("split") == s) for s in ("train", "holdout"))
+        model = learners.fit_boosted(train, params)
+        rows.append((fitted_on, train.count(), holdout.count(), learners.holdout_auc(score(model, holdout))))
+        matrix.unpersist()
+    return spark.createDataFrame(rows, "fitted_on string, train_loans long, holdout_loans long, auc double")
+
+
 def design_matrix(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every loan's encoded features packed into one vector, with its split and label."""
     prep = prepare_matrix(spark, folder, seed=seed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import amounts
@@ -119,6 +119,53 @@ def correlated_pairs(spark: SparkSession, folder: str, cutoff: float = 0.8) -> D
         (F.abs("correlation") > cutoff) & (F.col("column_a") < F.col("column_b")))
 
 
+def choose_correlated(loans: DataFrame, cutoff: float = 0.8) -> list[tuple]:
+    """Which numeric columns repeat another: name, dropped, the kept column it follows, their correlation.
+
+    Columns are taken in text order. One goes if its correlation with a
+    column kept before it is above ``cutoff`` in absolute value. The driver
+    sees one number per pair of columns.
+    """
+    names = sorted(numeric_columns(loans.schema))
+    found = {(r[0], r[1]): r[2] for r in profile.correlation_pairs(loans, names).collect() if r[2] is not None}
+    kept, out = [], []
+    for name in names:
+        cause = next((k for k in kept if abs(found.get((name, k), 0.0)) > cutoff), None)
+        if cause is None:
+            kept.append(name)
+        out.append((name, cause is not None, cause, found.get((name, cause))))
+    return out
+
+
+def without_correlated(loans: DataFrame, cutoff: float = 0.8) -> DataFrame:
+    """``loans`` without the numeric columns that repeat another one."""
+    return loans.drop(*[name for name, dropped, *_ in choose_correlated(loans, cutoff) if dropped])
+
+
+def drop_correlated_columns(spark: SparkSession, folder: str, cutoff: float = 0.8) -> DataFrame:
+    """Every numeric loan column with the decision to keep or drop it before fitting."""
+    return spark.createDataFrame(choose_correlated(labelled_loans(spark, folder), cutoff),
+                                 "column_name string, dropped boolean, correlated_with string, correlation double")
+
+
+def branch_disbursal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate per branch and disbursal month, beside the rates of the branch and of the month.
+
+    Loans without a valid disbursal date form a month of their own. The
+    windows run over the counts, one row per branch and month.
+    """
+    df = features.with_dates(labelled_loans(spark, folder))
+    month = ["disbursal_year", "disbursal_month"]
+    counts = df.groupBy("branch_id", F.year("disbursal_dt").alias(month[0]), F.month("disbursal_dt").alias(month[1])) \
+        .agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("label") == 1).alias("defaults"))
+
+    def rate(*keys):
+        over = Window.partitionBy(*keys)
+        return F.sum("defaults").over(over) / F.sum("loans").over(over)
+    return counts.select("*", (F.col("defaults") / F.col("loans")).alias("default_rate"),
+                         rate("branch_id").alias("branch_default_rate"), rate(*month).alias("month_default_rate"))
+
+
 def cumulative_level_share(spark: SparkSession, folder: str) -> DataFrame:
     """Running share of levels, most frequent first, for the lumped count columns."""
     df = features.with_tenures(labelled_loans(spark, folder))

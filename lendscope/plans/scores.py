@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
 from lendscope.operators.quantiles import quantile_columns
+from lendscope.operators.running import prefix_sums, with_value_buckets
+from lendscope.session import cut_lineage
 from lendscope.sources.exports import export_scores, new_export_folder
 from lendscope.sources.tables import labelled_loans, read_table
 
@@ -150,3 +152,56 @@ def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     out = other.join(auc, RUN)
     return out.select("run_id", "model", "loans", "auc", "logloss", "positive_share",
                       F.rank().over(Window.orderBy(F.col("auc").desc_nulls_last())).cast("int").alias("rank"))
+
+
+def _usable_scores(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The latest score per run and loan of a score table, with NaN as NULL."""
+    rows = read_table(spark, folder, table)
+    return latest_scores(rows.withColumn("score", F.when(~F.isnan("score"), F.col("score"))))
+
+
+def _tenth(lower, total):
+    """1 + floor(10 x ``lower`` / ``total``) in whole numbers."""
+    return F.expr(f"cast(1 + (10 * ({lower})) div {total} as int)")
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score against observed default rate per score decile of each run.
+
+    A loan's decile follows from the share of the run's loans with a lower
+    score, so equal scores share one. Loans are counted per distinct score
+    first; the running counts then work on those.
+    """
+    labels = labelled_loans(spark, folder).select("loan_id", "label")
+    scored = _usable_scores(spark, folder, "score_runs").where(F.col("score").isNotNull()).join(labels, "loan_id")
+    per_score = cut_lineage(scored.groupBy("run_id", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("defaults")))
+    rows, _ = prefix_sums(with_value_buckets(per_score, RUN, "score"), RUN, [F.col("score")], ["n"])
+    return rows.groupBy("run_id", _tenth("n_cum - n", "n_total").alias("decile")).agg(
+        F.sum("n").alias("loans"), F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"), F.sum("defaults").alias("defaults"),
+    ).withColumn("default_rate", F.col("defaults") / F.col("loans"))
+
+
+def score_stability(spark: SparkSession, folder: str, limit: float = 0.25) -> DataFrame:
+    """Population stability index of each run between labelled loans and loans to score.
+
+    The run's scores of labelled loans set ten bins of about equal size; the
+    index adds up how far the shares of the new scores depart from them. It
+    is NULL for a run that lacks scores on either side.
+    """
+    sides = [_usable_scores(spark, folder, table).select("run_id", "score", F.lit(base).alias("base"))
+             for table, base in (("score_runs", 1), ("export_scores", 0))]
+    per_score = cut_lineage(sides[0].unionByName(sides[1]).groupBy("run_id", "score").agg(
+        F.sum("base").alias("base"), F.sum(1 - F.col("base")).alias("new")))
+    known = F.col("score").isNotNull()
+    runs = per_score.groupBy("run_id").agg(
+        F.sum(F.when(known, F.col("base")).otherwise(0)).alias("base_loans"),
+        F.sum(F.when(known, F.col("new")).otherwise(0)).alias("new_loans"))
+    rows, _ = prefix_sums(with_value_buckets(per_score.where(known), RUN, "score"), RUN, [F.col("score")], ["base", "new"])
+    bins = rows.where((F.col("base_total") > 0) & (F.col("new_total") > 0)).groupBy(
+        "run_id", F.least(F.lit(10), _tenth("base_cum - base", "base_total")).alias("bin")).agg(
+        F.greatest(F.sum("base") / F.max("base_total"), F.lit(0.0001)).alias("p"),
+        F.greatest(F.sum("new") / F.max("new_total"), F.lit(0.0001)).alias("q"))
+    index = bins.groupBy("run_id").agg(F.sum((F.col("q") - F.col("p")) * F.ln(F.col("q") / F.col("p"))).alias("psi"))
+    return runs.join(index, "run_id", "left").withColumn("drifted", F.col("psi") >= limit)

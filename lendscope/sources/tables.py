@@ -64,6 +64,7 @@ SCHEMAS = {
     "loan_applications": APPLICATION_SCHEMA,
     "loan_scoring": SCORING_SCHEMA,
     "score_runs": SCORE_RUN_SCHEMA,
+    "export_scores": SCORE_RUN_SCHEMA,
     "tuning_trials": TRIAL_SCHEMA,
     "tuning_rounds": ROUND_SCHEMA,
     "grid_values": GRID_SCHEMA,

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lendscope.plans import reference_sql
 
-TABLES = ["loan_applications", "loan_scoring", "score_runs", "tuning_trials", "tuning_rounds", "grid_values"]
+TABLES = ["loan_applications", "loan_scoring", "score_runs", "export_scores", "tuning_trials", "tuning_rounds", "grid_values"]
 
 _DUCK_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE", T.StringType: "VARCHAR",
                T.DateType: "DATE", T.TimestampType: "TIMESTAMP", T.BooleanType: "BOOLEAN"}

@@ -10,10 +10,11 @@ JOBS = [
     (profiling, "missing_profile"), (profiling, "profile_by_label"), (profiling, "amount_histograms"),
     (profiling, "drop_constant_columns"), (profiling, "correlation_matrix"), (profiling, "correlated_pairs"),
     (profiling, "cumulative_level_share"), (profiling, "join_audit_counts"),
+    (profiling, "branch_disbursal_trend"),
     (binning, "fixed_width_bins"), (binning, "anchored_bins"), (binning, "quartile_age_bins"),
     (binning, "positive_quartiles"), (binning, "lump_rare_levels"),
     (entities, "entity_profile"), (entities, "entity_rate_quantiles"), (entities, "entity_tiers"),
-    (entities, "entity_count_rate"),
+    (entities, "entity_count_rate"), (entities, "rate_interaction"),
 ]
 
 
@@ -22,3 +23,13 @@ JOBS = [
 def test_matches_sql(spark, module, name, scale):
     folder = data_dir(scale)
     assert_matches_sql(getattr(module, name)(spark, folder), folder, name)
+
+
+def test_correlated_columns_are_dropped_in_text_order(spark):
+    # b follows a, c follows b but not a closely enough, d has one value.
+    rows = [(1, 10, 11, 15, 5, "x"), (2, 20, 24, 27, 5, "y"), (3, 30, 27, 18, 5, None), (4, 40, 41, 45, 5, "x"), (5, None, 30, 33, 5, "z")]
+    loans = spark.createDataFrame(rows, "loan_id long, a int, b int, c int, d int, note string")
+    found = {r[0]: r for r in profiling.choose_correlated(loans, 0.9)}
+    assert [r[1] for r in found.values()] == [False, True, False, False]
+    assert found["b"][2] == "a" and found["b"][3] > 0.9
+    assert profiling.without_correlated(loans, 0.9).columns == ["loan_id", "a", "c", "d", "note"]

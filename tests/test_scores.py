@@ -6,7 +6,7 @@ from tests.oracle import assert_matches_sql
 
 JOBS = ["score_export", "label_export", "apply_threshold", "confusion_matrix", "accuracy_kappa", "class_metrics",
         "roc_curve", "roc_auc", "pr_curve_area", "best_cutoff_youden", "best_cutoff_kappa", "error_logloss",
-        "score_distribution", "compare_runs"]
+        "score_distribution", "compare_runs", "score_calibration", "score_stability"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
