@@ -1,8 +1,8 @@
 """WARC archives: writing with revisit records, and reading that salvages damaged files.
 
 The reader checks each record: the compressed member's own checksum, the version line, the length and
-the block digest. After a failed check it searches for the next valid member (or version line, in an
-uncompressed file), goes on from there, and reports the bytes in between as a quarantined gap.
+the block digest. After a failed check it searches for the next compressed member or version line that starts
+a valid record, goes on from there, and reports the bytes in between as a quarantined gap.
 """
 
 from __future__ import annotations
@@ -112,13 +112,14 @@ class ArchiveFile:
     def take(self, at: int, count: int) -> bytes:
         return self.file.read_at(count, at) if not self.start <= at <= at + count <= self.start + len(self.block) else self.block[at - self.start:at - self.start + count]
 
-    def find(self, mark: bytes, at: int) -> int:
-        """Where ``mark`` is next, or the end of the file."""
+    def find(self, at: int, *marks: bytes) -> int:
+        """Where one of ``marks`` is next, or the end of the file."""
+        overlap = max(map(len, marks)) - 1
         while at < self.size:
             data = self.take(at, min(BLOCK, self.size - at))
-            if (found := data.find(mark)) >= 0:
-                return at + found
-            at += max(1, len(data) - len(mark) + 1)
+            if found := [i for mark in marks if (i := data.find(mark)) >= 0]:
+                return at + min(found)
+            at += max(1, len(data) - overlap)
         return self.size
 
 
@@ -167,9 +168,11 @@ def read_member(file: ArchiveFile, at: int) -> tuple[dict, int]:
 
 def read_plain(file: ArchiveFile, at: int) -> tuple[dict, int]:
     """The uncompressed record at ``at``, and where it ends."""
-    end = file.find(b"\r\n\r\n", at)
-    if end >= file.size or file.take(at, len(VERSION)) != VERSION:
-        raise ValueError("no version line")
+    if file.take(at, len(VERSION)) != VERSION:
+        raise ValueError("neither a compressed member nor a version line")
+    end = file.find(at, b"\r\n\r\n")
+    if end >= file.size:
+        raise ValueError("the headers don't end")
     headers = parse_headers(file.take(at, end - at))
     size = int(headers.get("content-length", "-1"))
     if size < 0 or end + size + 8 > file.size:
@@ -180,15 +183,14 @@ def read_plain(file: ArchiveFile, at: int) -> tuple[dict, int]:
 def salvage(path: str) -> Iterator[dict]:
     """The records of an archive in order, and a row with ``problem`` for each gap that holds none."""
     file = ArchiveFile(path)
-    mark = MEMBER if MEMBER in file.take(0, min(BLOCK, file.size)) else VERSION
     at, gap, problem = 0, None, ""
     while at < file.size:
         try:
-            record, end = (read_member if mark == MEMBER else read_plain)(file, at)
+            record, end = (read_member if file.take(at, len(MEMBER)) == MEMBER else read_plain)(file, at)
         except (ValueError, zlib.error) as e:
             if gap is None:
                 gap, problem = at, str(e)
-            at = file.find(mark, at + 1)
+            at = file.find(at + 1, MEMBER, VERSION)
             continue
         if gap is not None:
             yield {"path": path, "offset": gap, "length": at - gap, "problem": problem}

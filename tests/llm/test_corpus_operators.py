@@ -1,5 +1,6 @@
 """Each corpus operator against a plain version of its rule, on small rows with odd cases among them."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -87,6 +88,24 @@ def test_warc_round_trip_and_salvage(spark, tmp_path):
     assert (found[1]["offset"], found[1]["length"]) == (len(records[0]), len(records[1]))
 
 
+def test_salvage_after_a_long_gap_and_beside_compressed_payloads(tmp_path):
+    def record(i: int, payload: bytes) -> bytes:
+        return warc.record_bytes("response", f"urn:page:{i}", "u", "1970-01-01T00:00:00Z", len(payload), warc.base32_sha1(payload), payload)
+
+    # Deliberately damaged: more than a block of wrong bytes stands before the intact records.
+    lost = b"\xff" * (warc.BLOCK + 10)
+    (tmp_path / "x.warc.gz").write_bytes(lost + record(0, b"a") + record(1, b"b"))
+    found = list(warc.salvage(str(tmp_path / "x.warc.gz")))
+    assert [(x.get("record_id"), x["offset"]) for x in found[:2]] == [(None, 0), ("urn:page:0", len(lost))]
+    assert found[0]["length"] == len(lost) and found[2]["record_id"] == "urn:page:1"
+    # An uncompressed archive of gzip-encoded pages; the second record is deliberately damaged.
+    plain = [gzip.decompress(record(i, gzip.compress(b"page %d" % i))) for i in range(3)]
+    (tmp_path / "x.warc").write_bytes(plain[0] + plain[1][:-9] + b"\0" * 9 + plain[2])
+    found = list(warc.salvage(str(tmp_path / "x.warc")))
+    assert [x.get("record_id") for x in found] == ["urn:page:0", None, "urn:page:2"]
+    assert gzip.decompress(found[2]["payload"]) == b"page 2" and found[1]["length"] == len(plain[1])
+
+
 def test_toxicity_finds_unseen_and_disguised_insults(spark, no_docs):
     # Made-up sentences; "blorgnak" stands for an insult.
     rows = [(prose(12) + (" blorgnak " if i % 2 else " ") + prose(3), i % 2) for i in range(400)]
