@@ -8,7 +8,7 @@ radius is missed. The windows step by a sixteenth of their size, and an item is
 within a step: a window lies exactly on one of them wherever the item stands in the text.
 
 Candidates are checked exactly: the weighted similarity of five-word shingles between the item and the best
-aligned stretch of the document, where a shingle weighs as often as it occurs.
+stretch of the document, shorter or longer than the item if words are missing or added. A shingle weighs as often as it occurs.
 """
 
 from __future__ import annotations
@@ -64,16 +64,23 @@ def step(size: int) -> int:
     return 1 + size // 16
 
 
-def pair_bits(words: np.ndarray) -> np.ndarray:
-    """Running totals of each hash bit over the word pairs of a text; totals may wrap, differences don't."""
-    bits = np.unpackbits(shingle_hashes(words, 2).view(np.uint8)).reshape(-1, 64)
-    return np.concatenate([np.zeros((1, 64), np.int16), np.cumsum(bits, axis=0, dtype=np.int16)])
+def pair_bits(words: np.ndarray, longest: int) -> np.ndarray:
+    """Running totals of each hash bit over the word pairs of a text, for windows of up to ``longest`` words.
+
+    Several totals share one 64-bit number. They overflow into each other, but the difference of two numbers is right
+    as long as each count in the window fits its share.
+    """
+    bits = np.unpackbits(shingle_hashes(words, 2).view(np.uint8)).astype(np.min_scalar_type(longest), copy=False)
+    bits = bits.view(np.uint64).reshape(len(words) - 1, -1)
+    totals = np.zeros((len(bits) + 1, bits.shape[1]), np.uint64)
+    np.cumsum(bits, axis=0, out=totals[1:])
+    return totals
 
 
 def fingerprints(totals: np.ndarray, size: int, every: int) -> np.ndarray:
     """Fingerprints of the windows of ``size`` words that start at each multiple of ``every``."""
     pairs = size - 1
-    ones = totals[pairs::every] - totals[:len(totals) - pairs:every]
+    ones = (totals[pairs::every] - totals[:len(totals) - pairs:every]).view(f"u{totals.shape[1] // 8}")
     return np.packbits(ones > pairs // 2, axis=1).view(np.uint64)[:, 0]
 
 
@@ -89,7 +96,7 @@ class ItemIndex:
             if len(words) < max(2, shingle):
                 continue
             size = window_size(len(words))
-            for x in fingerprints(pair_bits(words), size, 1)[:step(size)].tolist():
+            for x in fingerprints(pair_bits(words, size), size, 1)[:step(size)].tolist():
                 by_size[size].append((x, len(self.items)))
             self.items.append((key, len(words), Counter(shingle_hashes(words, shingle).tolist())))
         near = [sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)]
@@ -101,11 +108,11 @@ class ItemIndex:
                 table[(values[:, None] ^ np.array(near, np.uint16)).ravel()] = True
             self.sizes[size] = prints, np.array([i for _, i in found]), tables
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each item whose fingerprint is within the radius of a window, with the window's first word."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each item whose fingerprint is within the radius of a window, with the window's first word and size."""
         if len(words) < 2:
             return
-        totals = pair_bits(words)
+        totals = pair_bits(words, max(self.sizes))
         for size, (prints, owners, tables) in self.sizes.items():
             if size > len(words):
                 break
@@ -116,32 +123,63 @@ class ItemIndex:
             for start in range(0, len(maybe), 4096):
                 some = maybe[start:start + 4096]
                 for i, j in zip(*np.nonzero(np.bitwise_count(own[some][:, None] ^ prints) <= RADIUS)):
-                    yield int(owners[j]), int(some[i]) * every
+                    yield int(owners[j]), int(some[i]) * every, size
 
     def similarity(self, item: int, shingles: np.ndarray, starts: set[int]) -> tuple[float, int]:
-        """The best weighted similarity of an item with a stretch of its length near ``starts``, and where."""
+        """The best weighted similarity of an item with a stretch of any length near ``starts``, and where.
+
+        The best stretch starts and ends with a shingle of the item. It starts right after another one only if
+        that one occurs more often than in the item, since a longer stretch would be better otherwise.
+        """
         _, size, wanted = self.items[item]
-        length, reach, best = size - self.shingle + 1, size // 8 + 2, (0.0, 0)
-        for at in sorted({max(0, min(s + d, len(shingles) - length)) for s in starts for d in range(-reach, reach + 1)}):
-            own = Counter(shingles[at:at + length].tolist())
-            both = sum((own & wanted).values())
-            best = max(best, (both / (own.total() + wanted.total() - both), -at))
+        total, best = wanted.total(), (0.0, 0)
+        longest, reach = int(total / self.least) + 1, size // 2
+        areas: list[list[int]] = []
+        for s in sorted(starts):
+            low, high = max(0, s - reach), s + reach + longest
+            if areas and low <= areas[-1][1]:
+                areas[-1][1] = high
+            else:
+                areas.append([low, high])
+        for low, high in areas:
+            own = shingles[low:high].tolist()
+            shared = Counter(x for x in own if x in wanted)
+            if (shared & wanted).total() / total < self.least:
+                continue
+            inner = {x for x, n in shared.items() if n <= wanted[x]}
+            for at, x in enumerate(own):
+                if x not in wanted or (at and own[at - 1] in inner):
+                    continue
+                left, both = dict(wanted), 0
+                for length, y in enumerate(own[at:at + longest], 1):
+                    if left.get(y):
+                        left[y] -= 1
+                        both += 1
+                        best = max(best, (both / (length + total - both), -low - at))
         return best[0], -best[1]
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, float, int]]:
         """Number of the text, item, similarity and first word of each match.
 
-        The words of many texts are searched in one row; a window over a boundary is no stretch of any text and fails the check.
+        The words of many texts are searched in one row, with filler words around them, so that windows also reach over the
+        ends of each text. A window counts for every text that it touches.
         """
+        if not self.sizes:
+            return
         own = [self.words.of_text(x) for x in texts]
         ends = np.cumsum([len(x) for x in own])
+        filler = mix(np.arange(1, max(self.sizes) + 1, dtype=np.uint64))
         for group in np.split(np.arange(len(own)), np.flatnonzero(np.diff(ends // WORDS_AT_ONCE)) + 1) if own else []:
             found: dict[tuple[int, int], set[int]] = defaultdict(set)
-            before = ends[group[0]] - len(own[group[0]])
-            for item, at in self.candidates(np.concatenate([own[i] for i in group])):
-                text = int(np.searchsorted(ends, before + at, "right"))
-                found[text, item].add(int(before + at - ends[text] + len(own[text])))
+            before = int(ends[group[0]]) - len(own[group[0]])
+            for item, at, size in self.candidates(np.concatenate([filler, *(own[i] for i in group), filler])):
+                first = before + at - len(filler)
+                touched = np.searchsorted(ends, [max(first, before), first + size - 1], "right")
+                for text in range(touched[0], min(touched[1], group[-1]) + 1):
+                    found[text, item].add(first - int(ends[text]) + len(own[text]))
             for (text, item), starts in sorted(found.items()):
+                if len(own[text]) < self.shingle:
+                    continue
                 similarity, at = self.similarity(item, shingle_hashes(own[text], self.shingle), starts)
                 if similarity >= self.least:
                     yield text, self.items[item][0], similarity, at

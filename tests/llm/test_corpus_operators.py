@@ -131,6 +131,18 @@ def test_decontamination_finds_planted_items(spark, docs, no_docs):
     assert not decontaminate.benchmark_matches(docs, bench.limit(0)).collect() and not decontaminate.benchmark_matches(no_docs, bench).collect()
 
 
+def test_decontamination_finds_edited_and_cut_copies():
+    draw = random.Random(5)
+    words = lambda n: [draw.choice(WORDS) for _ in range(n)]
+    item, around = words(59), words(40)
+    index = decontaminate.ItemIndex([(1, " ".join(item))], 5, 0.8)
+    found = lambda *texts: [(i, round(x, 2), at) for i, _, x, at in index.matches([" ".join(t) for t in texts])]
+    assert found(around + item[:28] + item[31:] + around) == [(0, 0.81, 40)]
+    assert found(around + item[:28] + words(3) + item[28:] + around) == [(0, 0.82, 40)]
+    assert found(item[:54]) == found(item[5:]) == [(0, 0.91, 0)]
+    assert found(around, item[5:], [], item[:54]) == [(1, 0.91, 0), (3, 0.91, 0)]
+
+
 def shingle_set(text: str | None, size: int) -> frozenset:
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
