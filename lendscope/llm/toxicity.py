@@ -2,7 +2,9 @@
 
 The kernel compares words by the three-character subsequences that they share. A subsequence may skip
 characters within a span of five, at a lower weight, so an insult with inserted or missing characters stays close to the plain one.
-The machine learns from the words of labelled texts: a word that occurs mostly in toxic texts is a positive example.
+Signs inside a word and blanks between single letters are skipped, so a spelled-out insult counts as the plain one.
+The machine learns from the words of labelled texts and from forms of them with an inserted letter: a word that occurs mostly in
+toxic texts is a positive example.
 It sees each word through its similarity to a few hundred landmark words. Because the kernel is an inner product over
 subsequences, the fitted machine folds into one weight for each subsequence, and scoring a text takes one pass over
 its characters. A logistic curve then turns the two strongest words of a text into a probability; it is fitted on
@@ -18,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from lendscope.llm.common import with_arrow_columns
+from lendscope.llm.common import stored, with_arrow_columns
 
 #: Steps to the second and third character, with the weight of such a subsequence.
 GAPS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
-CLASSES, BLANK = 64, 63
+CLASSES, SIGN, BLANK = 64, 59, 63
 ODDS_AGAINST = 4.0
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def class_table() -> np.ndarray:
     """A class for each character up to U+024F: a-z, the accented small letters, digits, others, blanks."""
-    table = np.full(0x250, 59, np.int32)
+    table = np.full(0x250, SIGN, np.int32)
     table[ord("a"):ord("z") + 1] = np.arange(26)
     table[0xE0:0x100] = np.arange(26, 58)
     table[ord("0"):ord("9") + 1] = 58
@@ -39,10 +42,30 @@ def class_table() -> np.ndarray:
 TABLE = class_table()
 
 
+def between_letters(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Which characters only separate the letters of a word: a sign inside it, and all that spells it out, as in "w o r d".
+
+    Up to three other characters may stand between the letters of a spelled-out word, but no line break.
+    """
+    letter = kinds < SIGN
+    found = kinds == SIGN
+    found[1:-1] &= letter[:-2] & letter[2:]
+    found[-1] = False
+    letters = np.flatnonzero(letter)
+    alone = np.diff(letters, prepend=-2, append=len(kinds) + 1) > 1
+    alone = alone[:-1] & alone[1:]
+    first = np.flatnonzero(alone[:-1] & alone[1:])
+    for start, end in zip((letters[first] + 1).tolist(), letters[first + 1].tolist()):
+        if end - start <= 3 and 10 not in codes[start:end]:
+            found[start:end] = True
+    return found
+
+
 def subsequences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Feature, weight and word number of each subsequence in a text, and the norm of each word."""
     codes = np.frombuffer(f" {text.lower()}".encode("utf-32-le", "replace"), np.uint32)
     kinds = np.where(codes < len(TABLE), TABLE[np.minimum(codes, len(TABLE) - 1)], 60 + codes % 3).astype(np.int32)
+    kinds = kinds[~between_letters(codes, kinds)]
     blank = kinds == BLANK
     word = np.cumsum(blank, dtype=np.int32) - 1  # the blank before a word counts as its first character
     features, weights, words = [], [], []
@@ -76,6 +99,23 @@ def strongest(text: str, table: np.ndarray) -> list[float]:
     return [float(top[1]), float(top[0]), float(np.log1p(len(found)))]
 
 
+def disguised(word: str) -> list[str]:
+    """A word with one more letter, at each place inside."""
+    return [word[:i] + LETTERS[(7 * i + 3 * len(word) + ord(word[0])) % 26] + word[i:] for i in range(1, len(word))] if len(word) > 3 else []
+
+
+def with_disguises(words: list[str], toxic: np.ndarray, clean: np.ndarray, most: int = 1000) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Add disguised forms of the ``most`` words that are most typical of toxic texts, and of as many other words.
+
+    The forms of a word share its weight, so that a disguise by itself speaks neither for nor against a word.
+    """
+    order = np.argsort(ODDS_AGAINST * clean - toxic, kind="stable")
+    forms = [(i, x) for i in [*order[:most], *order[most::max(1, len(order) // most)]] for x in disguised(words[i])]
+    owner = np.array([i for i, _ in forms], int)
+    share = 1 / np.maximum(1, np.bincount(owner, minlength=len(words)))[owner]
+    return words + [x for _, x in forms], np.append(toxic, toxic[owner] * share), np.append(clean, clean[owner] * share)
+
+
 def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int = 500, strength: float = 1e-6) -> np.ndarray:
     """Fit the machine; returns its weight for each subsequence.
 
@@ -158,12 +198,13 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(CLASSES ** 3), np.array([0.0, 0.0, 0.0, -30.0]))
-    counts = (sample.where("part = 0").select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    counts = (sample.where("part = 0").select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\x85\xA0]+"))).alias("word"))
               .where("length(word) between 3 and 40").groupBy("word")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     rank = lambda first, then: counts.orderBy(F.desc(first), F.desc(then), "word").limit(words)
     found = sorted({tuple(r) for r in rank("toxic", "clean").union(rank("clean", "toxic")).collect()})
-    table = fit_machine([x[0] for x in found], np.array([x[1] for x in found]) / sizes[1], np.array([x[2] for x in found]) / sizes[0])
+    table = fit_machine(*with_disguises([x[0] for x in found], np.array([x[1] for x in found]) / sizes[1],
+                                        np.array([x[2] for x in found]) / sizes[0]))
     rest = _strongest_words(sample.where("part = 1"), "text", table).select("label", "strongest").collect()
     sample.unpersist()
     return ToxicityModel(table, fit_curve(np.array([r[1] for r in rest]), np.array([r[0] for r in rest])))
@@ -179,10 +220,17 @@ def held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the documents that have a label and aren't held out; ``labels`` has doc_id and toxic."""
+def fit_on_labels(docs: DataFrame, labels: DataFrame, texts_per_class: int = 5000) -> ToxicityModel:
+    """Fit on the documents that have a label and aren't held out; ``labels`` has doc_id and toxic.
+
+    Only ids and hashes of texts are joined with the labels. They tell which texts the fit uses, and only those are fetched.
+    """
     known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    rows = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"))
+    ids = rows.select("doc_id", "text_id").join(known, "doc_id")
+    used = [ids.where(F.col("toxic") == c).orderBy("text_id").limit(texts_per_class) for c in (0, 1)]
+    texts = rows.join(F.broadcast(used[0].union(used[1]).distinct()), ["doc_id", "text_id"]).select("text", "toxic")
+    return fit_toxicity(stored(texts, "labelled-texts"), texts_per_class=texts_per_class)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,19 @@ def test_toxicity_finds_unseen_and_disguised_insults(spark, no_docs):
     assert nothing.score("any text") < 0.01
 
 
+def test_spelled_out_insults_score_like_plain_ones(spark):
+    # Made-up sentences; "blorgnak" stands for an insult.
+    draw = random.Random(6)
+    words = lambda n: " ".join(draw.choice(WORDS) for _ in range(n))
+    rows = [(words(12) + (" blorgnak " if i % 2 else "\u00a0") + words(3), i % 2) for i in range(400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    around = words(9), words(5)
+    score = lambda insult: model.score(f"{around[0]} {insult} {around[1]}")
+    assert score("blorgnak") >= 0.7 > score("other")
+    assert score("b l o r g n a k") == score("B.L.O.R.G.N.A.K") == score("b - l - o - r - g - n - a - k") == score("blor*gnak") == score("blorgnak")
+    assert np.mean([score("blorgnak"[:i] + c + "blorgnak"[i:]) >= 0.7 for i in range(1, 8) for c in "aekxz"]) > 0.9
+
+
 def test_decontamination_finds_planted_items(spark, docs, no_docs):
     items = [(i, prose(n)) for i, n in enumerate((15, 31, 59))] + [(9, "too short"), (10, None)]
     rows = [(i, f"{prose(40)} ({items[i][1].title()}), {prose(20 + i)}") for i in range(3)] + [(7, prose(300)), (None, items[1][1])]
