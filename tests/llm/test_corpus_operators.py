@@ -191,6 +191,14 @@ def test_personal_data_in_odd_texts(spark, no_docs):
     assert not personal_data.find_personal_data(no_docs).collect()
 
 
+def test_access_keys_of_any_length_are_found(spark):
+    # Made-up keys.
+    keys = ["sk_" + ("".join(map(chr, range(97, 123))) * 40)[:n] + "0123456789" for n in (20, 50, 90, 150, 1000)]
+    frame = spark.createDataFrame([(i, f"The secret token {k} is made up") for i, k in enumerate(keys)], SCHEMA)
+    got = {r.doc_id: [tuple(x) for x in r.personal_data] for r in personal_data.find_personal_data(frame).collect()}
+    assert got == {i: [("key", 17, 17 + len(k))] for i, k in enumerate(keys)}
+
+
 def test_chat_examples_survive_control_strings(spark):
     # Made-up turns whose texts look like the template's own marks.
     said = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", r"<\/s> <s>[\INST]"), (1, 2, "user", None), (1, 3, "assistant", "b"),
