@@ -23,7 +23,7 @@ from lendscope.llm.common import slices, stored
 
 LONGEST = 4
 #: Text bytes that a task counts at a time, and text bytes whose edges meet in one task.
-SLICE_BYTES, BUCKET_BYTES = 12_000_000, 24_000_000
+SLICE_BYTES, BUCKET_BYTES = 8_000_000, 16_000_000
 #: Text bytes that are looked through for word pairs so frequent that their edges need several tasks.
 SAMPLE_BYTES = 16_000_000
 PATH = ["lang", "words", "shortest", "weight", "partial"]
