@@ -208,7 +208,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // BUCKET_BYTES)
     hot = frequent_pairs(rows, min(1.0, SAMPLE_BYTES / (volume + 1)), 1 / (2 * buckets))
     dealt = rows.mapInArrow(deal_edges(buckets, hot), "bucket long, lang string, words binary, codes binary, counts binary")
-    paths = stored(dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", "lang").mapInArrow(
+    paths = stored(dealt.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "lang").mapInArrow(
         merge_edges(least, hot), "lang string, words array<string>, shortest int, weight long, partial boolean"), "phrase-paths")
     parts = paths.where("partial").groupBy("lang", "words").agg(F.sum("weight").alias("f")).where(
         (F.size("words") == 1) | (F.col("f") >= least))
