@@ -11,6 +11,7 @@ by what they learn (holdout AUC), never by equality with another library.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,11 +22,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
-from lendscope.session import ensure_checkpoint_dir
+from lendscope.session import checkpoint_root, ensure_checkpoint_dir
 
 MISSING_NUMBER = -999.0
 MISSING_LEVEL = "NA"
@@ -112,7 +113,7 @@ def boosted_trees(params: BoostParams, label_col: str = "label", features_col: s
                         maxDepth=int(params.max_depth), stepSize=float(params.eta),
                         subsamplingRate=float(params.subsample), featureSubsetStrategy=strategy,
                         minInstancesPerNode=max(1, int(math.ceil(4 * params.min_child_weight))),
-                        maxBins=max_bins, seed=params.seed, cacheNodeIds=True, checkpointInterval=10)
+                        maxBins=max_bins, seed=params.seed, checkpointInterval=10)
     if params.scale_pos_weight != 1:
         gbt.setWeightCol("_w")
     return gbt
@@ -122,7 +123,7 @@ def boosted_trees(params: BoostParams, label_col: str = "label", features_col: s
 # boosting round is a few small Spark jobs whose cost is mostly scheduling,
 # so concurrent fits fill the cores that one fit leaves idle, as Spark ML's
 # CrossValidator does with its ``parallelism`` setting.
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 5
 
 
 def run_fits(fits: Sequence[Callable[[], object]], parallelism: int = FIT_PARALLELISM) -> list:
@@ -143,48 +144,100 @@ def positive_probability(df: DataFrame, out_col: str = "score", prob_col: str =
     return df.withColumn(out_col, vector_to_array(F.col(prob_col)).getItem(1))
 
 
-def staged_margins(model: GBTClassificationModel, df: DataFrame, keep: Sequence[str],
-                   features_col: str = "features") -> DataFrame:
-    """Long table ``keep..., round, margin``: the ensemble margin after each round.
-
-    Each tree scores the rows in the JVM; the weighted running sum over
-    trees is a vectorised cumulative sum inside each task. The margin is
-    monotone in the predicted probability, so any rank metric computed on
-    it equals the metric of the model truncated to that round.
+@dataclass
+class TreeTable:
+    """All nodes of a boosted model in arrays; a leaf leads to itself. Node 0 of tree ``i`` is ``roots[i]``."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_levels: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    depth: int
+
+    def margins(self, x: np.ndarray, rounds: Sequence[int]) -> np.ndarray:
+        """The ensemble's margin of each row after each of some rounds."""
+        total, out, rows, wanted = np.zeros(len(x)), np.zeros((len(rounds), len(x))), np.arange(len(x)), list(rounds)
+        for number, root in enumerate(self.roots, start=1):
+            node = np.full(len(x), root)
+            for _ in range(self.depth):
+                value = x[rows, self.feature[node]]
+                level = self.left_levels[node, np.clip(value, 0, self.left_levels.shape[1] - 1).astype(int)]
+                node = np.where(np.isnan(self.threshold[node]), level, value <= self.threshold[node]).astype(bool).choose(
+                    (self.right[node], self.left[node]))
+            total += self.value[node]
+            if number in wanted:
+                out[wanted.index(number)] = total
+        return out
+
+
+def tree_table(model: GBTClassificationModel) -> TreeTable:
+    """Read a fitted model's nodes from its saved form; their number depends on rounds and depth only."""
+    spark = SparkSession.getActiveSession()
+    path = f"{checkpoint_root(spark)}/models/rounds_{uuid.uuid4().hex}"
+    model.write().save(path)
+    n = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas().sort_values(["treeID", "id"], ignore_index=True)
+    starts = n.groupby("treeID").cumcount().eq(0).to_numpy().nonzero()[0]
+    shift = starts[n["treeID"].to_numpy()]
+    inner = (n["leftChild"] >= 0).to_numpy()
+    split = n["split"].tolist()
+    by_level = [bool(i and s["numCategories"] >= 0) for i, s in zip(inner, split)]
+    levels = np.zeros((len(n), max([1, *(s["numCategories"] for s, c in zip(split, by_level) if c)])), bool)
+    threshold = np.zeros(len(n))
+    for i, (is_inner, is_level, s) in enumerate(zip(inner, by_level, split)):
+        if is_level:
+            levels[i, np.asarray(s["leftCategoriesOrThreshold"], int)] = True
+            threshold[i] = np.nan
+        elif is_inner:
+            threshold[i] = s["leftCategoriesOrThreshold"][0]
+    own = np.arange(len(n))
+    return TreeTable(starts, np.array([s["featureIndex"] if i else 0 for i, s in zip(inner, split)]), threshold, levels,
+                     np.where(inner, n["leftChild"] + shift, own), np.where(inner, n["rightChild"] + shift, own),
+                     n["prediction"].to_numpy() * np.array(model.treeWeights)[n["treeID"]], max(t.depth for t in model.trees))
+
+
+#: Steps of the probability scale on which rows are counted for the metrics of each round.
+SCORE_STEPS = 1 << 16
+
+
+def counts_by_round(model: GBTClassificationModel, df: DataFrame, label_col: str = "label", group_cols: Sequence[str] = (),
+                    rounds: Sequence[int] | None = None, features_col: str = "features") -> DataFrame:
+    """``group_cols, round, step, pos, neg``: how many rows of each label the model scores in a step after each round.
+
+    Rows are scored after all rounds in one pass and counted inside each task, so no table has a row for each loan and round.
+    Steps 0 to 65535 cut the probability scale evenly; those from 32768 on are above 0.5.
     """
-    trees, weights = model.trees, list(model.treeWeights)
-    out = df.select(*keep, features_col)
-    names = []
-    for i, tree in enumerate(trees):
-        name = f"_t{i}"
-        out = tree.copy().setFeaturesCol(features_col).setPredictionCol(name).transform(out)
-        names.append(name)
-    packed = out.select(*keep, F.array(*[F.col(n) for n in names]).alias("_trees"))
-    w = np.array(weights, dtype=float)
-    keep_fields = [f for f in packed.schema.fields if f.name in keep]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keep_fields) + ", round int, margin double"
-
-    def cumulate(batches):
+    trees = tree_table(model)
+    rounds = list(rounds or range(1, len(trees.roots) + 1))
+    fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in group_cols)
+
+    def count(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.vstack(pdf["_trees"].to_numpy()) * w
-            cum = np.cumsum(mat, axis=1)
-            n, k = cum.shape
-            long = pd.DataFrame({c: np.repeat(pdf[c].to_numpy(), k) for c in keep})
-            long["round"] = np.tile(np.arange(1, k + 1, dtype=np.int32), n)
-            long["margin"] = cum.ravel()
-            yield long
-
-    return packed.mapInPandas(cumulate, schema)
-
-
-def auc_by_round(model: GBTClassificationModel, df: DataFrame, label_col: str = "label",
-                 group_cols: Sequence[str] = ()) -> DataFrame:
-    """``group_cols, round, auc``: ROC area of the model truncated after each round."""
-    long = staged_margins(model, df, [label_col, *group_cols])
-    th = metrics.threshold_counts(long, [*group_cols, "round"], score_col="margin", label_col=label_col)
-    return metrics.roc_auc(th, [*group_cols, "round"]).select(*group_cols, "round", "auc")
+            for key, part in pdf.groupby(list(group_cols), dropna=False) if group_cols else [((), pdf)]:
+                x, label = np.vstack(part["_x"].to_numpy()), part["_y"].to_numpy()
+                # A model's score is 1 / (1 + exp(-2 margin)).
+                steps = np.ceil(SCORE_STEPS / (1 + np.exp(-2 * trees.margins(x, rounds)))).astype(int).clip(1) - 1
+                for number, row in zip(rounds, steps):
+                    found, place = np.unique(row, return_inverse=True)
+                    pos = np.bincount(place, label, len(found)).astype(int)
+                    yield pd.DataFrame({**dict(zip(group_cols, key)), "round": number, "step": found, "pos": pos,
+                                        "neg": np.bincount(place) - pos})
+
+    rows = df.select(*group_cols, vector_to_array(features_col).alias("_x"), (F.col(label_col) == 1).cast("int").alias("_y"))
+    counted = rows.mapInPandas(count, f"{fields + ', ' if fields else ''}round int, step int, pos long, neg long")
+    return counted.groupBy(*group_cols, "round", "step").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
+def auc_by_round(model: GBTClassificationModel, df: DataFrame, label_col: str = "label", group_cols: Sequence[str] = (),
+                 rounds: Sequence[int] | None = None) -> DataFrame:
+    """``group_cols, round, auc``: ROC area of the model truncated after each round; scores in the same step count as ties."""
+    keys = [*group_cols, "round"]
+    above = F.sum("pos").over(Window.partitionBy(*keys).orderBy(F.desc("step"))) - F.col("pos")
+    ranked = counts_by_round(model, df, label_col, group_cols, rounds).withColumn("won", F.col("neg") * (above + F.col("pos") / 2))
+    return ranked.groupBy(*keys).agg(
+        F.try_divide(F.sum("won"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 
 
 def holdout_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> float | None:

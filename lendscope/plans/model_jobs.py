@@ -123,7 +123,8 @@ def holdout_grid_search(spark: SparkSession, folder: str, grid: str = "rate_roun
                                                                                 nrounds=most[eta]))
         for eta in by_eta])
     for (eta, ts), model in zip(by_eta.items(), fitted):
-        curve = {r["round"]: r["auc"] for r in learners.auc_by_round(model, holdout).collect()}
+        wanted = {int(t["params"].get("nrounds", most[eta])) for t in ts}
+        curve = {r["round"]: r["auc"] for r in learners.auc_by_round(model, holdout, rounds=sorted(wanted)).collect()}
         for t in ts:
             n = t["params"].get("nrounds", most[eta])
             rows.append((t["trial"], float(eta), float(n), curve.get(int(n))))

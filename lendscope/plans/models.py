@@ -41,8 +41,8 @@ MAIN_PARAMS = learners.BoostParams(eta=0.1, max_depth=3, subsample=0.8, colsampl
 
 DEFAULT_SEED = 42
 
-# Loans in one partition of the feature matrix; a small matrix has eight.
-LOANS_PER_PARTITION = 250_000
+# Loans in one partition of the feature matrix: a boosting round is many short tasks, so a small matrix has few partitions.
+LOANS_PER_PARTITION, LEAST_PER_PARTITION = 250_000, 20_000
 
 
 def tier_columns(with_rate: bool = True) -> list[str]:
@@ -101,7 +101,8 @@ def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int =
     # on the loans alone: a seed gives the same scores on any number of cores.
     # The matrix is checkpointed to the shared folder: later fits read it back
     # instead of replaying the feature lineage, and plans stay small.
-    parts = max(8, loans.count() // LOANS_PER_PARTITION)
+    count = loans.count()
+    parts = max(2, min(16, count // LEAST_PER_PARTITION), count // LOANS_PER_PARTITION)
     matrix = learners.apply_design(design, feats, spec).select("loan_id", "label", "split", "features") \
         .repartition(parts, "loan_id").sortWithinPartitions("loan_id")
     matrix = cut_lineage(matrix).cache()

@@ -108,10 +108,9 @@ def grid_tuning_job(spark: SparkSession, folder: str, grid: str = "main", nround
 
 
 def _error_by_round(model, df: DataFrame) -> DataFrame:
-    """Error rate at 0.5 after each round: the probability is above 0.5 exactly when the margin is above 0."""
-    long = learners.staged_margins(model, df, ["label"])
-    wrong = (F.col("margin") > 0).cast("int") != F.col("label")
-    return long.groupBy("round").agg(F.avg(wrong.cast("double")).alias("error"))
+    """Error rate at 0.5 after each round."""
+    wrong = F.when(F.col("step") * 2 >= learners.SCORE_STEPS, F.col("neg")).otherwise(F.col("pos"))
+    return learners.counts_by_round(model, df).groupBy("round").agg((F.sum(wrong) / F.sum(F.col("pos") + F.col("neg"))).alias("error"))
 
 
 def random_search_job(spark: SparkSession, folder: str, n: int = 100, k: int = 5, max_rounds: int = 100,
