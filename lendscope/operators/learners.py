@@ -14,7 +14,7 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ from lendscope.session import checkpoint_root, ensure_checkpoint_dir
 
 MISSING_NUMBER = -999.0
 MISSING_LEVEL = "NA"
+#: What replaces missing numbers, by the name of the treatment; ``mean`` is fitted instead.
+FILL_FOR = {"sentinel": MISSING_NUMBER, "zero": 0.0}
 
 
 @dataclass
@@ -44,8 +46,8 @@ class FeatureSpec:
 def _prepared(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     cols = {c: F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)) for c in spec.categorical}
     cols.update({c: F.col(c).cast("double") for c in spec.numeric})
-    if spec.impute == "sentinel":
-        cols.update({c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)) for c in spec.numeric})
+    if spec.impute in FILL_FOR:
+        cols.update({c: F.coalesce(F.col(c).cast("double"), F.lit(FILL_FOR[spec.impute])) for c in spec.numeric})
     return df.withColumns(cols)
 
 
@@ -240,6 +242,29 @@ def auc_by_round(model: GBTClassificationModel, df: DataFrame, label_col: str =
         F.try_divide(F.sum("won"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 
 
+def loss_by_round(model: GBTClassificationModel, df: DataFrame, label_col: str = "label") -> list[float]:
+    """Mean log loss of the model truncated after each round."""
+    p = (F.col("step") + 0.5) / SCORE_STEPS
+    loss = F.sum(-F.col("pos") * F.ln(p) - F.col("neg") * F.ln(1 - p)) / F.sum(F.col("pos") + F.col("neg"))
+    return [r["loss"] for r in counts_by_round(model, df, label_col).groupBy("round").agg(loss.alias("loss")).orderBy("round").collect()]
+
+
+def fit_until_no_gain(train: DataFrame, aside: DataFrame, params: BoostParams, patience: int = 10, first: int = 50) -> GBTClassificationModel:
+    """Boosted trees up to the round with the lowest loss on rows kept aside.
+
+    Trees are added, twice as many each time, until ``patience`` rounds brought no gain or ``params.nrounds`` is reached. The same
+    seed gives the same first trees, so the final fit is the start of the longest one.
+    """
+    rounds = min(first, params.rounds())
+    while True:
+        model = fit_boosted(train, replace(params, nrounds=rounds))
+        losses = loss_by_round(model, aside)
+        best = 1 + int(np.argmin(losses)) if losses else rounds
+        if best + patience <= rounds or rounds == params.rounds():
+            return model if best == rounds else fit_boosted(train, replace(params, nrounds=best))
+        rounds = min(2 * rounds, params.rounds())
+
+
 def holdout_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> float | None:
     th = metrics.threshold_counts(scored.withColumn("_g", F.lit(1)), ["_g"], score_col=score_col,
                                   label_col=label_col)

@@ -78,24 +78,16 @@ class Prepared:
     design: object = field(repr=False, default=None)
 
 
-def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED,
-                   with_rate_tiers: bool = True, rates_from_all: bool = False) -> Prepared:
-    """Distinct loans of both tables with a stratified split and their feature vectors.
+def matrix_of(loans: DataFrame, with_rate_tiers: bool = True, rates_from: DataFrame | None = None,
+              impute: str = "sentinel") -> Prepared:
+    """Feature vectors of ``loans``; every fitted transform sees only the rows whose ``split`` is ``train``.
 
-    ``split`` is ``train`` or ``holdout`` for labelled loans and ``score``
-    for loans to score. The matrix is cached: fits and scoring reuse it.
-    With ``rates_from_all`` the default-rate tiers also see the holdout's
-    labels, which only serves to measure how much that leaks.
+    The matrix is cached: fits and scoring reuse it.
     """
-    loans = all_loans(spark, folder)
-    labelled = loans.where(F.col("source") == "train")
-    split = sampling.stratified_split(labelled.select("loan_id", "label"), "loan_id", ["label"], p, seed) \
-        .select("loan_id", "split")
-    loans = cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
     train = loans.where(F.col("split") == "train")
-    feats = loan_features(train, loans, with_rate_tiers,
-                          rates_from=loans.where(F.col("split") != "score") if rates_from_all else None)
+    feats = loan_features(train, loans, with_rate_tiers, rates_from=rates_from)
     spec = main_spec(with_rate_tiers)
+    spec.impute = impute
     design = learners.fit_design(feats.where(F.col("split") == "train"), spec)
     # Row sampling follows the partitions and the order in them, so both depend
     # on the loans alone: a seed gives the same scores on any number of cores.
@@ -105,8 +97,23 @@ def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int =
     parts = max(2, min(16, count // LEAST_PER_PARTITION), count // LOANS_PER_PARTITION)
     matrix = learners.apply_design(design, feats, spec).select("loan_id", "label", "split", "features") \
         .repartition(parts, "loan_id").sortWithinPartitions("loan_id")
-    matrix = cut_lineage(matrix).cache()
-    return Prepared(matrix, spec, design)
+    return Prepared(cut_lineage(matrix).cache(), spec, design)
+
+
+def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED,
+                   with_rate_tiers: bool = True, rates_from_all: bool = False, impute: str = "sentinel") -> Prepared:
+    """Distinct loans of both tables with a stratified split and their feature vectors.
+
+    ``split`` is ``train`` or ``holdout`` for labelled loans and ``score``
+    for loans to score. With ``rates_from_all`` the default-rate tiers also see the holdout's
+    labels, which only serves to measure how much that leaks.
+    """
+    loans = all_loans(spark, folder)
+    labelled = loans.where(F.col("source") == "train")
+    split = sampling.stratified_split(labelled.select("loan_id", "label"), "loan_id", ["label"], p, seed) \
+        .select("loan_id", "split")
+    loans = cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
+    return matrix_of(loans, with_rate_tiers, loans.where(F.col("split") != "score") if rates_from_all else None, impute)
 
 
 def score(model, df: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
                       F.rank().over(Window.orderBy(F.col("auc").desc_nulls_last())).cast("int").alias("rank"))
 
 
-def _usable_scores(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def usable_scores(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The latest score per run and loan of a score table, with NaN as NULL."""
     rows = read_table(spark, folder, table)
     return latest_scores(rows.withColumn("score", F.when(~F.isnan("score"), F.col("score"))))
@@ -173,7 +173,7 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     first; the running counts then work on those.
     """
     labels = labelled_loans(spark, folder).select("loan_id", "label")
-    scored = _usable_scores(spark, folder, "score_runs").where(F.col("score").isNotNull()).join(labels, "loan_id")
+    scored = usable_scores(spark, folder, "score_runs").where(F.col("score").isNotNull()).join(labels, "loan_id")
     per_score = cut_lineage(scored.groupBy("run_id", "score").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("defaults")))
     rows, _ = prefix_sums(with_value_buckets(per_score, RUN, "score"), RUN, [F.col("score")], ["n"])
@@ -190,7 +190,7 @@ def score_stability(spark: SparkSession, folder: str, limit: float = 0.25) -> Da
     index adds up how far the shares of the new scores depart from them. It
     is NULL for a run that lacks scores on either side.
     """
-    sides = [_usable_scores(spark, folder, table).select("run_id", "score", F.lit(base).alias("base"))
+    sides = [usable_scores(spark, folder, table).select("run_id", "score", F.lit(base).alias("base"))
              for table, base in (("score_runs", 1), ("export_scores", 0))]
     per_score = cut_lineage(sides[0].unionByName(sides[1]).groupBy("run_id", "score").agg(
         F.sum("base").alias("base"), F.sum(1 - F.col("base")).alias("new")))

@@ -48,6 +48,15 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _same(a, b) -> bool:
+    """Equal, but for the last kept digit of numbers: sums depend on their order."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-6)
+    return a == b
+
+
 def assert_matches_sql(df, folder: str, name: str, sql: str | None = None):
     sql = sql or reference_sql(name)
     names, types, rows = duck_query(folder, sql)
@@ -59,5 +68,5 @@ def assert_matches_sql(df, folder: str, name: str, sql: str | None = None):
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     want = sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
     assert len(got) == len(want), (name, len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, (name, len(bad), bad[:5])
