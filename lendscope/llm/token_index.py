@@ -137,6 +137,7 @@ def write_token_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: in
         kind = np.dtype("<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4")
         store, root = open_store(folder)
         store.create_dir(f"{root}/shards", recursive=True)
+        end = np.array([end_id], "<u4").tobytes()
         name, attempt = f"{root}/shards/{TaskContext.get().partitionId():06d}", uuid.uuid4().hex
         keys: list[np.ndarray] = []
         sizes: list[int] = []
@@ -144,10 +145,9 @@ def write_token_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: in
             for batch in batches:
                 for piece in slices(batch, "text"):
                     keys.append(piece.column(0).fill_null(NO_KEY).to_numpy(zero_copy_only=False))
-                    for ids in encoder(["" if x is None else x for x in piece.column(1).to_pylist()]):
-                        ids = np.append(np.frombuffer(ids, "<u4"), end_id).astype(kind)
-                        sizes.append(len(ids))
-                        out.write(ids.tobytes())
+                    ids = list(encoder(["" if x is None else x for x in piece.column(1).to_pylist()]))
+                    sizes.extend(len(x) // 4 + 1 for x in ids)
+                    out.write(np.frombuffer(end.join([*ids, b""]), "<u4").astype(kind).tobytes())
         if not sizes:
             store.delete_file(f"{name}.ids.{attempt}")
             return
@@ -208,7 +208,7 @@ def read_tokens(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return (keys.select(F.col(name).cast("long").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    return (keys.select(F.col(name).cast("long").alias("key")).distinct().repartitionByRange(max(1, len(shards)), "key").sortWithinPartitions("key")
             .mapInArrow(read, "key long, start long, n_tokens long, token_ids binary"))
 
 
