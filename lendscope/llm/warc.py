@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import finish_file, new_folder, open_store, slices
+from lendscope.llm.common import finish_file, new_folder, open_store, slices, stored
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -229,11 +229,14 @@ def read_archives(paths: DataFrame) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every page as a WARC record and read the archives back."""
+    """Write every page as a WARC record and read the archives back; gaps in them are listed in a table beside the archives."""
     out = new_folder(spark, "warc")
     written = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), f"{out}/archives")
     written.write.parquet(f"{out}/paths")
-    paths = spark.read.schema("path string").parquet(f"{out}/paths").repartition("path")
+    # A path is a few bytes for a whole archive, so the number of tasks follows the archives.
+    paths = spark.read.schema("path string").parquet(f"{out}/paths")
+    records = stored(read_archives(paths.repartition(max(1, paths.count()), "path")).drop("payload"), "archive-records")
+    records.where("problem is not null").write.parquet(f"{out}/gaps")
     page = lambda urn: F.substring(urn, len(PAGE_URN) + 1, 20).try_cast("long")
-    return read_archives(paths).where("problem is null").select(
+    return records.where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
