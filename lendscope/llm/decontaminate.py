@@ -37,7 +37,7 @@ class PlainWordHashes(WordHashes):
     def __missing__(self, word: bytes) -> int:
         plain = word.strip(EDGE)
         found = super().__missing__(plain) if plain else 0
-        if len(self) < 1_000_000:
+        if len(self) < 200_000:
             self[word] = found
         return found
 

@@ -9,11 +9,11 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words; remembers the first million words."""
+    """64-bit hashes of words; remembers the first 200,000 words."""
 
     def __missing__(self, word: bytes) -> int:
         found = xxhash.xxh64_intdigest(word)
-        if len(self) < 1_000_000:
+        if len(self) < 200_000:
             self[word] = found
         return found
 
