@@ -10,6 +10,7 @@ from lendscope.operators import profile
 from lendscope.operators.reshape import unpivot
 from lendscope.plans import features
 from lendscope.plans.binning import fixed_bin_columns
+from lendscope.sources.exports import new_export_folder
 from lendscope.sources.tables import (APPLICATION_SCHEMA, ENTITY_COLUMNS, all_loans, labelled_loans,
                                       numeric_columns)
 
@@ -137,15 +138,20 @@ def choose_correlated(loans: DataFrame, cutoff: float = 0.8) -> list[tuple]:
     return out
 
 
-def without_correlated(loans: DataFrame, cutoff: float = 0.8) -> DataFrame:
-    """``loans`` without the numeric columns that repeat another one."""
-    return loans.drop(*[name for name, dropped, *_ in choose_correlated(loans, cutoff) if dropped])
+def without_correlated(loans: DataFrame, cutoff: float = 0.8, decisions: list[tuple] | None = None) -> DataFrame:
+    """``loans`` without the numeric columns that repeat another one; ``decisions`` may hold a result of :func:`choose_correlated`."""
+    return loans.drop(*[name for name, dropped, *_ in decisions or choose_correlated(loans, cutoff) if dropped])
 
 
-def drop_correlated_columns(spark: SparkSession, folder: str, cutoff: float = 0.8) -> DataFrame:
-    """Every numeric loan column with the decision to keep or drop it before fitting."""
-    return spark.createDataFrame(choose_correlated(labelled_loans(spark, folder), cutoff),
-                                 "column_name string, dropped boolean, correlated_with string, correlation double")
+def drop_correlated_columns(spark: SparkSession, folder: str, cutoff: float = 0.8, output: str | None = None) -> DataFrame:
+    """Every numeric loan column with the decision to keep or drop it before fitting.
+
+    The loans without the dropped columns are written to ``output/loans``, by default in a new folder below the shared export folder.
+    """
+    loans = labelled_loans(spark, folder)
+    decisions = choose_correlated(loans, cutoff)
+    without_correlated(loans, decisions=decisions).write.parquet(f"{output or new_export_folder(spark)}/loans")
+    return spark.createDataFrame(decisions, "column_name string, dropped boolean, correlated_with string, correlation double")
 
 
 def branch_disbursal_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,3 +33,9 @@ def test_correlated_columns_are_dropped_in_text_order(spark):
     assert [r[1] for r in found.values()] == [False, True, False, False]
     assert found["b"][2] == "a" and found["b"][3] > 0.9
     assert profiling.without_correlated(loans, 0.9).columns == ["loan_id", "a", "c", "d", "note"]
+
+
+def test_loans_without_correlated_columns_are_stored(spark, tmp_path):
+    dropped = {r[0] for r in profiling.drop_correlated_columns(spark, data_dir("sf0.001"), output=str(tmp_path)).where("dropped").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/loans").columns
+    assert dropped and not dropped & set(stored) and {"loan_id", "label"} <= set(stored)
