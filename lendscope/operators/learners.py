@@ -20,27 +20,34 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
+from lendscope.operators.reshape import unpivot
 from lendscope.session import checkpoint_root, ensure_checkpoint_dir
 
 MISSING_NUMBER = -999.0
 MISSING_LEVEL = "NA"
 #: What replaces missing numbers, by the name of the treatment; ``mean`` is fitted instead.
 FILL_FOR = {"sentinel": MISSING_NUMBER, "zero": 0.0}
+#: Bins of the tree learners, and the levels of a category that get an index of their own: the others share one.
+MAX_BINS, MAX_LEVELS = 64, 60
 
 
 @dataclass
 class FeatureSpec:
-    """Numeric and categorical inputs of a design matrix."""
+    """Numeric and categorical inputs of a design matrix.
+
+    A category is one slot that holds the number of its level, or with ``indicators`` a slot for each level.
+    """
 
     numeric: list[str]
     categorical: list[str]
     impute: str = "sentinel"
+    indicators: bool = False
 
 
 def _prepared(df: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -51,18 +58,31 @@ def _prepared(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return df.withColumns(cols)
 
 
+def common_levels(df: DataFrame, columns: Sequence[str], most: int = MAX_LEVELS) -> list[list[str]]:
+    """The ``most`` frequent levels of each column, by name; of equally frequent ones, the first by name."""
+    counts = unpivot(df, [], columns, value_type="string").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
+    rows = counts.withColumn("place", place).where(F.col("place") <= most).collect()
+    return [sorted(r["value"] for r in rows if r["column_name"] == c) for c in columns]
+
+
 def fit_design(train: DataFrame, spec: FeatureSpec, features_col: str = "features") -> PipelineModel:
     """Fit the design-matrix pipeline on training rows only.
 
-    Categories are indexed alphabetically with a spare index for levels
-    unseen in training; numbers are either given a sentinel for missing
+    Categories are indexed alphabetically with a spare index for rare levels
+    and those unseen in training, so free text can be a category; numbers are either given a sentinel for missing
     values (for trees) or mean-imputed (for linear models and networks).
     """
     stages = []
     idx = [f"{c}__idx" for c in spec.categorical]
     if spec.categorical:
-        stages.append(StringIndexer(inputCols=spec.categorical, outputCols=idx, handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
+        levels = common_levels(_prepared(train, spec), spec.categorical)
+        stages.append(StringIndexerModel.from_arrays_of_labels(levels, spec.categorical, idx, "keep"))
+    if spec.categorical and spec.indicators:
+        # The spare index is the level without a slot.
+        hot = [f"{c}__hot" for c in spec.categorical]
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True))
+        idx = hot
     nums = spec.numeric
     if spec.impute == "mean" and nums:
         imputed = [f"{c}__imp" for c in nums]
@@ -76,9 +96,12 @@ def apply_design(model: PipelineModel, df: DataFrame, spec: FeatureSpec) -> Data
     return model.transform(_prepared(df, spec))
 
 
-def feature_names(spec: FeatureSpec) -> list[str]:
-    """Names of the vector slots, in assembler order."""
-    return list(spec.numeric) + list(spec.categorical)
+def feature_names(spec: FeatureSpec, design: PipelineModel | None = None) -> list[str]:
+    """Names of the vector slots, in assembler order; indicators are named by the fitted design's levels."""
+    if not (spec.indicators and spec.categorical):
+        return list(spec.numeric) + list(spec.categorical)
+    levels = design.stages[0].labelsArray
+    return list(spec.numeric) + [f"{c}={level}" for c, own in zip(spec.categorical, levels) for level in own]
 
 
 @dataclass
@@ -103,7 +126,7 @@ def with_class_weight(df: DataFrame, label_col: str, scale_pos_weight: float, we
 
 
 def boosted_trees(params: BoostParams, label_col: str = "label", features_col: str = "features",
-                  max_bins: int = 64) -> GBTClassifier:
+                  max_bins: int = MAX_BINS) -> GBTClassifier:
     """``GBTClassifier`` for the given parameters.
 
     ``min_child_weight`` is a Hessian sum in second-order boosting; under

@@ -10,6 +10,7 @@ first ``k`` trees of the longer fit.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, OneVsRest, GBTClassifier
@@ -78,13 +79,14 @@ def boosted_early_stop(spark: SparkSession, folder: str, patience: int = 10, max
 def cv_auc_curve(train: DataFrame, params: learners.BoostParams, k: int = 5, seed: int = 42) -> DataFrame:
     """Per round: mean and sample deviation across ``k`` stratified folds of train and test AUC."""
     folded = cut_lineage(sampling.kfold(train.select("loan_id", "label", "features"), "loan_id", k, ["label"], seed))
-    fitted = learners.run_fits([lambda f=f: learners.fit_boosted(folded.where(F.col("fold") != f), params)
-                                for f in range(1, k + 1)])
-    parts = None
-    for f, model in enumerate(fitted, start=1):
-        tagged = folded.withColumn("part", F.when(F.col("fold") == f, F.lit("test")).otherwise(F.lit("train")))
-        aucs = learners.auc_by_round(model, tagged, group_cols=["part"]).withColumn("fold", F.lit(f))
-        parts = aucs if parts is None else parts.unionByName(aucs)
+    return _fold_curve([folded.withColumn("part", F.when(F.col("fold") == f, F.lit("test")).otherwise(F.lit("train")))
+                        for f in range(1, k + 1)], params)
+
+
+def _fold_curve(folds: list[DataFrame], params: learners.BoostParams) -> DataFrame:
+    """Fit on the rows of each fold whose ``part`` is ``train``; mean and deviation of both parts' AUC per round."""
+    fitted = learners.run_fits([lambda rows=rows: learners.fit_boosted(rows.where(F.col("part") == "train"), params) for rows in folds])
+    parts = reduce(DataFrame.unionByName, [learners.auc_by_round(m, rows, group_cols=["part"]) for m, rows in zip(fitted, folds)])
     wide = parts.groupBy("round").agg(
         F.avg(F.when(F.col("part") == "train", F.col("auc"))).alias("train_auc_mean"),
         F.stddev_samp(F.when(F.col("part") == "train", F.col("auc"))).alias("train_auc_std"),
@@ -95,11 +97,17 @@ def cv_auc_curve(train: DataFrame, params: learners.BoostParams, k: int = 5, see
 
 
 def boosted_cv_curve(spark: SparkSession, folder: str, nrounds: int = 100,
-                     params: learners.BoostParams | None = None) -> DataFrame:
-    """Mean and deviation of train and test AUC per round over five stratified folds of training loans."""
+                     params: learners.BoostParams | None = None, k: int = 5, seed: int = 42) -> DataFrame:
+    """Mean and deviation of train and test AUC per round over ``k`` stratified folds of training loans.
+
+    Features are fitted anew for each fold, so its entity tiers never see the labels of the loans that test it.
+    """
     params = params or learners.BoostParams(eta=0.1, max_depth=3, subsample=0.8, colsample=0.8, nrounds=nrounds)
-    prep = models.prepare_matrix(spark, folder)
-    return cv_auc_curve(_train(prep), params)
+    loans = models.split_loans(spark, folder, seed=seed).where(F.col("split") == "train")
+    folded = cut_lineage(sampling.kfold(loans, "loan_id", k, ["label"], seed))
+    part = lambda f: F.when(F.col("fold") == f, F.lit("test")).otherwise(F.lit("train"))
+    matrices = learners.run_fits([lambda f=f: models.matrix_of(folded.withColumn("split", part(f))).matrix for f in range(1, k + 1)])
+    return _fold_curve([m.withColumnRenamed("split", "part") for m in matrices], params)
 
 
 def holdout_grid_search(spark: SparkSession, folder: str, grid: str = "rate_rounds", max_depth: int = 3,
@@ -175,21 +183,18 @@ def lasso_logistic_cv(spark: SparkSession, folder: str, penalties: list[float] |
                       degree: int = 20, seed: int = 42) -> DataFrame:
     """L1 logistic regression with the penalty chosen by five-fold log loss on training loans.
 
-    Inputs: the main numeric columns (mean-filled), the coded bureau band and
-    employment type, and a degree-20 orthogonal polynomial of LTV fitted on
+    Inputs: those of the main model, with means for missing numbers, an indicator for
+    each level of a category, and a degree-20 orthogonal polynomial in place of LTV, all fitted on
     training loans. Returns one row per term, ``(intercept)`` and ``(lambda)``.
     """
     penalties = penalties or [0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0005]
-    loans = features.clean_loans(all_loans(spark, folder))
-    split = sampling.stratified_split(loans.where(F.col("source") == "train").select("loan_id", "label"),
-                                      "loan_id", ["label"], 0.8, seed).select("loan_id", "split")
-    train = loans.join(split.where(F.col("split") == "train"), "loan_id")
-    train, band_cols = _band_design(train, "dummy")
+    loans = models.split_loans(spark, folder, seed=seed).where(F.col("split") == "train")
+    train = cut_lineage(models.loan_features(loans, loans))
     coefs = encoding.fit_orthogonal_poly(train, ["ltv"], degree)
     train = encoding.apply_orthogonal_poly(train, "ltv", coefs["ltv"], "ltv_poly")
     poly = [f"ltv_poly{j}" for j in range(1, degree + 1)]
-    spec = learners.FeatureSpec([c for c in models.MAIN_NUMERIC if c != "ltv"] + poly + band_cols, [],
-                                impute="mean")
+    spec = models.main_spec(impute="mean", indicators=True)
+    spec.numeric = [c for c in spec.numeric if c != "ltv"] + poly
     design = learners.fit_design(train, spec)
     data = learners.apply_design(design, train, spec)
     data = sampling.kfold(data.select("loan_id", F.col("label").cast("double").alias("label"), "features"),
@@ -202,7 +207,7 @@ def lasso_logistic_cv(spark: SparkSession, folder: str, penalties: list[float] |
     fitted = cv.fit(data)
     chosen = penalties[int(np.argmin(fitted.avgMetrics))]
     best = fitted.bestModel
-    names = spec.numeric + spec.categorical
+    names = learners.feature_names(spec, design)
     rows = [("(intercept)", float(best.intercept))] + \
         [(n, float(c)) for n, c in zip(names, best.coefficients.toArray())] + [("(lambda)", float(chosen))]
     return spark.createDataFrame(rows, "term string, coefficient double")
@@ -212,9 +217,10 @@ def neural_classifier(spark: SparkSession, folder: str, hidden: int = 32, max_it
                       seed: int = 42) -> DataFrame:
     """Dense network on standardized features: holdout AUC logged, loans to score scored.
 
+    Missing numbers get the training mean, and categories an indicator for each level.
     Returns ``loan_id, score`` for every loan to score.
     """
-    prep = models.prepare_matrix(spark, folder, seed=seed)
+    prep = models.prepare_matrix(spark, folder, seed=seed, impute="mean", indicators=True)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(_train(prep))
     data = scaler.transform(prep.matrix)
     size = len(data.select("scaled").first()[0])
@@ -233,7 +239,7 @@ def multiclass_boosting(spark: SparkSession, folder: str, rounds: int = 20, seed
     ``loan_id, label, predicted_class`` for holdout loans.
     """
     prep = models.prepare_matrix(spark, folder, seed=seed)
-    ovr = OneVsRest(classifier=GBTClassifier(maxIter=rounds, maxDepth=3, seed=seed), labelCol="label")
+    ovr = OneVsRest(classifier=GBTClassifier(maxIter=rounds, maxDepth=3, maxBins=learners.MAX_BINS, seed=seed), labelCol="label")
     model = ovr.fit(_train(prep).withColumn("label", F.col("label").cast("double")))
     out = model.transform(prep.matrix.where(F.col("split") == "holdout"))
     return out.select("loan_id", "label", F.col("prediction").cast("int").alias("predicted_class"))

@@ -65,8 +65,8 @@ def loan_features(train: DataFrame, loans: DataFrame, with_rate_tiers: bool = Tr
     return entities.apply_entity_tiers(cleaned, tiers, fill_from=F.col("split") == "train")
 
 
-def main_spec(with_rate_tiers: bool = True) -> learners.FeatureSpec:
-    return learners.FeatureSpec(MAIN_NUMERIC, MAIN_CATEGORICAL + tier_columns(with_rate_tiers))
+def main_spec(with_rate_tiers: bool = True, impute: str = "sentinel", indicators: bool = False) -> learners.FeatureSpec:
+    return learners.FeatureSpec(MAIN_NUMERIC, MAIN_CATEGORICAL + tier_columns(with_rate_tiers), impute, indicators)
 
 
 @dataclass
@@ -79,15 +79,14 @@ class Prepared:
 
 
 def matrix_of(loans: DataFrame, with_rate_tiers: bool = True, rates_from: DataFrame | None = None,
-              impute: str = "sentinel") -> Prepared:
+              impute: str = "sentinel", indicators: bool = False) -> Prepared:
     """Feature vectors of ``loans``; every fitted transform sees only the rows whose ``split`` is ``train``.
 
     The matrix is cached: fits and scoring reuse it.
     """
     train = loans.where(F.col("split") == "train")
     feats = loan_features(train, loans, with_rate_tiers, rates_from=rates_from)
-    spec = main_spec(with_rate_tiers)
-    spec.impute = impute
+    spec = main_spec(with_rate_tiers, impute, indicators)
     design = learners.fit_design(feats.where(F.col("split") == "train"), spec)
     # Row sampling follows the partitions and the order in them, so both depend
     # on the loans alone: a seed gives the same scores on any number of cores.
@@ -100,20 +99,28 @@ def matrix_of(loans: DataFrame, with_rate_tiers: bool = True, rates_from: DataFr
     return Prepared(cut_lineage(matrix).cache(), spec, design)
 
 
-def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED,
-                   with_rate_tiers: bool = True, rates_from_all: bool = False, impute: str = "sentinel") -> Prepared:
-    """Distinct loans of both tables with a stratified split and their feature vectors.
+def split_loans(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Distinct loans of both tables with a stratified split.
 
     ``split`` is ``train`` or ``holdout`` for labelled loans and ``score``
-    for loans to score. With ``rates_from_all`` the default-rate tiers also see the holdout's
-    labels, which only serves to measure how much that leaks.
+    for loans to score.
     """
     loans = all_loans(spark, folder)
     labelled = loans.where(F.col("source") == "train")
     split = sampling.stratified_split(labelled.select("loan_id", "label"), "loan_id", ["label"], p, seed) \
         .select("loan_id", "split")
-    loans = cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
-    return matrix_of(loans, with_rate_tiers, loans.where(F.col("split") != "score") if rates_from_all else None, impute)
+    return cut_lineage(loans.join(split, "loan_id", "left").withColumn("split", F.coalesce("split", F.lit("score"))))
+
+
+def prepare_matrix(spark: SparkSession, folder: str, p: float = 0.8, seed: int = DEFAULT_SEED, with_rate_tiers: bool = True,
+                   rates_from_all: bool = False, impute: str = "sentinel", indicators: bool = False) -> Prepared:
+    """Feature vectors of the loans of both tables, with the split of :func:`split_loans`.
+
+    With ``rates_from_all`` the default-rate tiers also see the holdout's
+    labels, which only serves to measure how much that leaks.
+    """
+    loans = split_loans(spark, folder, p, seed)
+    return matrix_of(loans, with_rate_tiers, loans.where(F.col("split") != "score") if rates_from_all else None, impute, indicators)
 
 
 def score(model, df: DataFrame) -> DataFrame:

@@ -50,6 +50,22 @@ def test_orthogonal_poly_matches_numpy_recurrence(spark):
     assert got[["p1", "p2"]].iloc[5].isna().all()
 
 
+def test_box_cox_powers_against_the_likelihood_of_each(spark):
+    rng = np.random.default_rng(3)
+    data = {"skewed": np.exp(rng.normal(0, 1, 500)), "squares": rng.uniform(5, 9, 500) ** 2, "flat": np.tile([1.0, 2.0], 250),
+            "signed": rng.normal(0, 1, 500)}
+    rows = [tuple(float(v[i]) for v in data.values()) for i in range(500)] + [(None,) * 4]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in data)).repartition(7)
+    got = {r["column_name"]: (r["lambda"], r["n"]) for r in encoding.fit_box_cox(df, list(data)).collect()}
+
+    def likelihood(x, lam):
+        y = np.log(x) if lam == 0 else (x ** lam - 1) / lam
+        return -len(x) / 2 * np.log(y.var()) + (lam - 1) * np.log(x).sum()
+
+    assert got == {c: (max(encoding.BOX_COX_LAMBDAS, key=lambda p: likelihood(data[c], p)), 500) for c in ("skewed", "squares")}
+    assert encoding.fit_box_cox(df.limit(0), list(data)).count() == 0
+
+
 def test_principal_components_shares(spark):
     pc = encoders.principal_components(spark, data_dir("sf0.01")).toPandas()
     assert pc["component"].tolist() == list(range(1, len(pc) + 1))
