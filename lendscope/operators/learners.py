@@ -77,7 +77,8 @@ def fit_design(train: DataFrame, spec: FeatureSpec, features_col: str = "feature
     idx = [f"{c}__idx" for c in spec.categorical]
     if spec.categorical:
         levels = common_levels(_prepared(train, spec), spec.categorical)
-        stages.append(StringIndexerModel.from_arrays_of_labels(levels, spec.categorical, idx, "keep"))
+        # One model per column: PySpark fills up shorter lists of levels with nulls.
+        stages += [StringIndexerModel.from_arrays_of_labels([own], [c], [i], "keep") for own, c, i in zip(levels, spec.categorical, idx)]
     if spec.categorical and spec.indicators:
         # The spare index is the level without a slot.
         hot = [f"{c}__hot" for c in spec.categorical]
@@ -100,8 +101,7 @@ def feature_names(spec: FeatureSpec, design: PipelineModel | None = None) -> lis
     """Names of the vector slots, in assembler order; indicators are named by the fitted design's levels."""
     if not (spec.indicators and spec.categorical):
         return list(spec.numeric) + list(spec.categorical)
-    levels = design.stages[0].labelsArray
-    return list(spec.numeric) + [f"{c}={level}" for c, own in zip(spec.categorical, levels) for level in own]
+    return list(spec.numeric) + [f"{c}={level}" for c, stage in zip(spec.categorical, design.stages) for level in stage.labelsArray[0]]
 
 
 @dataclass

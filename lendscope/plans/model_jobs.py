@@ -191,14 +191,14 @@ def lasso_logistic_cv(spark: SparkSession, folder: str, penalties: list[float] |
     loans = models.split_loans(spark, folder, seed=seed).where(F.col("split") == "train")
     train = cut_lineage(models.loan_features(loans, loans))
     coefs = encoding.fit_orthogonal_poly(train, ["ltv"], degree)
-    train = encoding.apply_orthogonal_poly(train, "ltv", coefs["ltv"], "ltv_poly")
+    train = cut_lineage(encoding.apply_orthogonal_poly(train, "ltv", coefs["ltv"], "ltv_poly"))
     poly = [f"ltv_poly{j}" for j in range(1, degree + 1)]
     spec = models.main_spec(impute="mean", indicators=True)
     spec.numeric = [c for c in spec.numeric if c != "ltv"] + poly
     design = learners.fit_design(train, spec)
     data = learners.apply_design(design, train, spec)
-    data = sampling.kfold(data.select("loan_id", F.col("label").cast("double").alias("label"), "features"),
-                          "loan_id", 5, ["label"], seed).withColumn("fold", F.col("fold") - 1).cache()
+    data = cut_lineage(sampling.kfold(data.select("loan_id", F.col("label").cast("double").alias("label"), "features"),
+                                      "loan_id", 5, ["label"], seed).withColumn("fold", F.col("fold") - 1)).cache()
     lr = LogisticRegression(labelCol="label", elasticNetParam=1.0, maxIter=50, tol=1e-4, standardization=True)
     grid = ParamGridBuilder().addGrid(lr.regParam, penalties).build()
     ev = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")

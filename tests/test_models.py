@@ -96,12 +96,12 @@ def test_classifiers_return_probabilities_and_classes(spark):
 
 def test_free_text_can_be_a_category(spark):
     """A thousand invented levels: the frequent ones have an index each, all others and new ones share the last."""
-    rows = [(i, f"common {i % 40:02d}", i % 2) for i in range(2000)] + [(i, f"rare {i}", i % 2) for i in range(2000, 3000)]
-    df = spark.createDataFrame(rows, "loan_id long, employer string, label int")
-    spec = learners.FeatureSpec(["loan_id"], ["employer"])
+    rows = [(i, f"common {i % 40:02d}", "xy"[i % 2], i % 2) for i in range(2000)] + [(i, f"rare {i}", "x", i % 2) for i in range(2000, 3000)]
+    df = spark.createDataFrame(rows, "loan_id long, employer string, side string, label int")
+    spec = learners.FeatureSpec(["loan_id"], ["employer", "side"])
     design = learners.fit_design(df, spec)
     index = {r["employer"]: r["employer__idx"] for r in learners.apply_design(design, df.unionByName(
-        spark.createDataFrame([(-1, "new", 0)], df.schema)), spec).collect()}
+        spark.createDataFrame([(-1, "new", None, 0)], df.schema)), spec).collect()}
     assert [index[f"common {i:02d}"] for i in range(40)] == list(range(40))
     assert index["new"] == index["rare 2999"] == learners.MAX_LEVELS
     model = learners.fit_boosted(learners.apply_design(design, df, spec), learners.BoostParams(max_depth=2, nrounds=2))
@@ -110,8 +110,8 @@ def test_free_text_can_be_a_category(spark):
     design = learners.fit_design(df, spec)
     names = learners.feature_names(spec, design)
     vector = learners.apply_design(design, df.where("loan_id = 41"), spec).first()["features"]
-    assert len(names) == len(vector) == 1 + learners.MAX_LEVELS
-    assert {n: v for n, v in zip(names, vector.toArray()) if v} == {"loan_id": 41, "employer=common 01": 1}
+    assert len(names) == len(vector) == 1 + learners.MAX_LEVELS + 2
+    assert {n: v for n, v in zip(names, vector.toArray()) if v} == {"loan_id": 41, "employer=common 01": 1, "side=y": 1}
 
 
 def test_lasso_keeps_an_intercept(spark):
