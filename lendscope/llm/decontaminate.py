@@ -9,10 +9,12 @@ within a step: a window lies exactly on one of them wherever the item stands in
 
 Candidates are checked exactly: the weighted similarity of five-word shingles between the item and the best
 stretch of the document, shorter or longer than the item if words are missing or added. A shingle weighs as often as it occurs.
+An item with fewer words than a shingle is found where all its words stand in a row.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -29,6 +31,8 @@ from lendscope.llm.shingles import WordHashes, ascii_words, mix, shingle_hashes
 RADIUS = 11
 WORDS_AT_ONCE = 50_000
 EDGE = string.punctuation.encode()
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words: each of their characters counts as one.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
 
 
 class PlainWordHashes(WordHashes):
@@ -42,6 +46,8 @@ class PlainWordHashes(WordHashes):
         return found
 
     def of_text(self, text: str) -> np.ndarray:
+        if not text.isascii():
+            text = UNSPACED.sub(r" \g<0> ", text)
         found = self.of(ascii_words(text))
         return found[found != 0]
 
@@ -90,10 +96,14 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], shingle: int, least: float):
         self.words, self.shingle, self.least = PlainWordHashes(), shingle, least
         self.items: list[tuple[int, int, Counter]] = []
+        #: Items shorter than a shingle by their number of words, then by the hash of these.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         by_size: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for key, text in items:
             words = self.words.of_text(text or "")
             if len(words) < max(2, shingle):
+                for x in shingle_hashes(words, len(words)).tolist():
+                    self.short[len(words)][x].append(key)
                 continue
             size = window_size(len(words))
             for x in fingerprints(pair_bits(words, size), size, 1)[:step(size)].tolist():
@@ -158,16 +168,34 @@ class ItemIndex:
                         best = max(best, (both / (length + total - both), -low - at))
         return best[0], -best[1]
 
-    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, float, int]]:
-        """Number of the text, item, similarity and first word of each match.
+    def short_matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """The matches of short items in texts whose words stand in one row; ``ends`` tells where each text ends."""
+        for size, items in self.short.items():
+            if len(words) < size:
+                continue
+            hashes = shingle_hashes(words, size)
+            at = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            text = np.searchsorted(ends, at, "right")
+            whole = at + size <= ends[text]
+            first: dict[tuple[int, int], int] = {}
+            for i, place in zip(text[whole].tolist(), at[whole].tolist()):
+                first.setdefault((i, int(hashes[place])), place - (int(ends[i - 1]) if i else 0))
+            for (i, x), place in first.items():
+                for key in items[x]:
+                    yield i, key, 1.0, place, size
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, float, int, int]]:
+        """Number of the text, item, similarity, first word and number of the item's words of each match.
 
         The words of many texts are searched in one row, with filler words around them, so that windows also reach over the
         ends of each text. A window counts for every text that it touches.
         """
-        if not self.sizes:
-            return
         own = [self.words.of_text(x) for x in texts]
         ends = np.cumsum([len(x) for x in own])
+        if self.short and own:
+            yield from self.short_matches(np.concatenate(own), ends)
+        if not self.sizes:
+            return
         filler = mix(np.arange(1, max(self.sizes) + 1, dtype=np.uint64))
         for group in np.split(np.arange(len(own)), np.flatnonzero(np.diff(ends // WORDS_AT_ONCE)) + 1) if own else []:
             found: dict[tuple[int, int], set[int]] = defaultdict(set)
@@ -182,21 +210,23 @@ class ItemIndex:
                     continue
                 similarity, at = self.similarity(item, shingle_hashes(own[text], self.shingle), starts)
                 if similarity >= self.least:
-                    yield text, self.items[item][0], similarity, at
+                    yield text, self.items[item][0], similarity, at, self.items[item][1]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                       item_text: str = "text", words: int = 5, least: float = 0.8, items_at_once: int = 20_000) -> DataFrame:
-    """Rows of key, item_id, similarity and first_word for each document that holds an item.
+    """Rows of key, item_id, similarity, first_word and item_words for each document that holds an item.
 
-    Words are compared without regard to the case of A-Z and to punctuation at their ends. Items of fewer than ``words``
-    words occur in ordinary text by chance and are not searched; null texts hold nothing. Repeated rows and
+    Words are compared without regard to the case of A-Z and to punctuation at their ends; in scripts without blanks each
+    character is a word. Items of fewer than ``words`` words are found only as they are. They also occur in ordinary text
+    by chance, which item_words helps to judge. Null texts hold nothing, and items without words are nowhere. Repeated rows and
     documents without a key give rows as any other; items that are repeated give one row each.
     Tasks hold ``items_at_once`` items; a larger benchmark is searched in several passes over the documents.
     """
     items = benchmark.select(F.col(item_key).cast("long"), F.col(item_text)).where(F.col(item_text).isNotNull())
     passes = max(1, -(-items.count() // items_at_once))
-    schema = "key long, item_id long, similarity double, first_word long"
+    schema = "key long, item_id long, similarity double, first_word long, item_words long"
+    fields = {"key": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "item_words": pa.int64()}
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def search(held: list[tuple[int, str]]):
@@ -206,9 +236,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                 for piece in slices(batch, "text"):
                     keys, texts = (c.to_pylist() for c in piece.columns)
                     found = [(keys[i], *match) for i, *match in index.matches(["" if x is None else x for x in texts])]
-                    columns = zip(*found) if found else [[]] * 4
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
-                                                     ["key", "item_id", "similarity", "first_word"])
+                    columns = zip(*found) if found else [[]] * len(fields)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())], list(fields))
         return run
 
     found = None

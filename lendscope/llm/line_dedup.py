@@ -3,7 +3,8 @@
 Documents come in batches, in ascending order of their ids. The keys of all lines seen so far lie in
 sorted runs. A batch drops the lines whose keys the runs hold, keeps a new key only in the first
 document that has it, and adds its new keys as one more run. When a level has ``fan_out`` runs, they
-are merged into one run of the next level, so that a long series of batches leaves few runs to join.
+are merged into one run of the next level, so that a long series of batches leaves few runs to join. The number of
+batches grows with the table.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rows without an id come after all others.
 LAST_ID = (1 << 63) - 1
+#: Documents in a batch, and the batches of a smaller table.
+BATCH_ROWS, LEAST_BATCHES = 5_000_000, 4
 
 
 class LineRuns:
     """The distinct line keys seen so far, two 64-bit hashes each, in levelled runs sorted by key."""
 
-    def __init__(self, spark: SparkSession, fan_out: int = 4):
+    def __init__(self, spark: SparkSession, fan_out: int = 2):
         self.spark, self.fan_out = spark, fan_out
         self.folder = new_folder(spark, "line-runs")
         self.levels: list[list[str]] = [[]]
@@ -60,8 +63,8 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
 
 
-def _drop_in_batch(docs: DataFrame, runs: LineRuns, min_chars: int) -> DataFrame:
-    """One batch: mark the lines to drop and rebuild the texts."""
+def _drop_in_batch(docs: DataFrame, runs: LineRuns, min_chars: int, last: bool) -> DataFrame:
+    """One batch: mark the lines to drop and rebuild the texts. Nobody reads the keys of the last one."""
     lines = stored(
         docs.select("order_id", "text_id", F.posexplode("lines").alias("at", "line"))
         .withColumn("key", line_key("line")).where(F.char_length("key") >= min_chars)
@@ -75,7 +78,8 @@ def _drop_in_batch(docs: DataFrame, runs: LineRuns, min_chars: int) -> DataFrame
               .select("h1", "h2", F.when(F.col("fresh"), F.col("first_id")).alias("keeper")))
     drops = (lines.join(shared, ["h1", "h2"]).where("keeper is null or order_id > keeper")
              .groupBy("order_id", "text_id").agg(F.collect_set("at").alias("dropped")))
-    runs.add(fresh)
+    if not last:
+        runs.add(fresh)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return (docs.join(drops, ["order_id", "text_id"], "left")
             .withColumn("kept_text", F.when(F.col("dropped").isNull(), F.array_join("lines", "\n"))
@@ -85,7 +89,7 @@ def _drop_in_batch(docs: DataFrame, runs: LineRuns, min_chars: int) -> DataFrame
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 10,
-                        batches: int = 4) -> DataFrame:
+                        batches: int | None = None) -> DataFrame:
     """Keep each line only in the document with the smallest id that holds it.
 
     Returns the rows of ``docs`` with kept_text, n_lines (before dropping) and n_dropped. Lines count as
@@ -94,8 +98,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     occurs. A null text counts as empty: one empty line. Rows without an id count as one document that
     comes last, and repeated rows stay and lose the same lines. Columns that bear the new names are replaced.
 
-    The ids are cut into ``batches`` ranges of about equal size, which go through the runs one by one.
+    The ids are cut into ``batches`` ranges of about equal size, which go through the runs one by one; without a
+    number, a range holds at most about five million documents.
     """
+    batches = batches or max(LEAST_BATCHES, -(-docs.count() // BATCH_ROWS))
     docs = docs.drop("kept_text", "n_lines", "n_dropped")
     body = F.coalesce(F.col(text), F.lit(""))
     own = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)).alias("order_id"),
@@ -110,7 +116,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             batch = batch.where(F.col("order_id") > low)
         if high is not None:
             batch = batch.where(F.col("order_id") <= high)
-        parts.append(_drop_in_batch(batch, runs, min_chars))
+        parts.append(_drop_in_batch(batch, runs, min_chars, last=high is None))
     return reduce(DataFrame.unionByName, parts).select("row.*", "kept_text", "n_lines", "n_dropped")
 
 

@@ -144,12 +144,31 @@ def test_decontamination_finds_planted_items(spark, docs, no_docs):
     assert not decontaminate.benchmark_matches(docs, bench.limit(0)).collect() and not decontaminate.benchmark_matches(no_docs, bench).collect()
 
 
+def test_short_items_are_found_word_for_word():
+    """Made-up items of one to four words and in scripts without blanks, against a plain search in the list of words."""
+    items = {1: "alpha", 2: "beta Gamma", 3: "one two three", 4: "a b a b", 5: "今天天气", 6: "...", 7: "beta gamma"}
+    index = decontaminate.ItemIndex(list(items.items()), 5, 0.8)
+    texts = [" ".join(random.choice(["alpha", "beta", "gamma,", "one", "two", "three", "a", "b"]) for _ in range(n)) for n in range(60)]
+    texts += ["beta", "gamma", "one a b a b a b", "alpha one two three. beta gamma", "说今天天气好", "今天 天气", "今天的天气"]
+    plain = lambda text: [w.strip(".,").lower() for w in (text if text.isascii() else " ".join(text)).split() if w.strip(".,")]
+    want = set()
+    for i, text in enumerate(texts):
+        for key, item in items.items():
+            words, own = plain(text), plain(item)
+            at = [j for j in range(len(words) - len(own) + 1) if own and words[j:j + len(own)] == own]
+            if at:
+                want.add((i, key, 1.0, at[0], len(own)))
+    got = list(index.matches(texts))
+    assert len(got) == len(want) and set(got) == want and {k for _, k, *_ in want} == {1, 2, 3, 4, 5, 7}
+    assert not list(index.matches([])) and not list(index.matches([""]))
+
+
 def test_decontamination_finds_edited_and_cut_copies():
     draw = random.Random(5)
     words = lambda n: [draw.choice(WORDS) for _ in range(n)]
     item, around = words(59), words(40)
     index = decontaminate.ItemIndex([(1, " ".join(item))], 5, 0.8)
-    found = lambda *texts: [(i, round(x, 2), at) for i, _, x, at in index.matches([" ".join(t) for t in texts])]
+    found = lambda *texts: [(i, round(x, 2), at) for i, _, x, at, _ in index.matches([" ".join(t) for t in texts])]
     assert found(around + item[:28] + item[31:] + around) == [(0, 0.81, 40)]
     assert found(around + item[:28] + words(3) + item[28:] + around) == [(0, 0.82, 40)]
     assert found(item[:54]) == found(item[5:]) == [(0, 0.91, 0)]
@@ -229,6 +248,21 @@ def test_lines_stay_in_their_first_document(spark, docs, no_docs):
     assert line_dedup.drop_repeated_lines(docs).count() == len(TEXTS) and not line_dedup.drop_repeated_lines(no_docs).collect()
 
 
+def test_later_batches_read_merged_line_runs(spark, monkeypatch):
+    read = []
+    unseen = line_dedup.LineRuns.unseen
+
+    def watch(self, keys):
+        read.append([len(paths) for paths in self.levels])
+        return unseen(self, keys)
+
+    monkeypatch.setattr(line_dedup.LineRuns, "unseen", watch)
+    rows = [(i, f"a line in two texts {i % 50}\nits own line {i}") for i in range(100)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in got if r.n_dropped] == list(range(50, 100))
+    assert read == [[0], [1], [0, 1], [1, 1]]
+
+
 def test_tree_search_equals_brute_force(spark):
     table = np.random.default_rng(2).normal(size=(3000, 8))
     table[500:1500] = table[0]
