@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept and returns documents with the same columns; the last one
 adds their token ids. ``run`` writes every stage's result to the shared checkpoint folder and reads it again, so a
-lost executor never repeats an earlier stage.
+lost executor never repeats an earlier stage. Columns of the documents may have any names: but for text and n_chars, the stages leave them
+as they are.
 """
 
 from __future__ import annotations
@@ -20,18 +21,22 @@ from lendscope.llm.near_duplicates import group_near_duplicates
 from lendscope.llm.toxicity import fit_on_labels, score_toxicity
 
 REJECTED_FROM = 0.7
+#: Benchmark items with fewer words also occur in clean documents.
+LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents with a toxicity score below 0.7."""
     model = fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model, name="toxicity_score").where(F.col("toxicity_score") < REJECTED_FROM).select(docs.columns)
+    score = "score_" + "_".join(docs.columns)  # a name that no column has
+    return score_toxicity(docs, model, name=score).where(F.col(score) < REJECTED_FROM).select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep each line in its first document only. Documents that lose all their lines stay, with an empty text."""
-    kept = drop_repeated_lines(docs).withColumn("text", F.col("kept_text"))
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    packed = docs.select("doc_id", "text", F.struct([c for c in docs.columns if c != "text"]).alias("others"))
+    new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    return drop_repeated_lines(packed).select([(new[c] if c in new else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,10 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    row = F.xxhash64("doc_id", "text")
-    leaks = benchmark_matches(docs.select(row.alias("row_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"), key="row_id")
-    return docs.withColumn("row_id", row).join(leaks.select("row_id").distinct(), "row_id", "left_anti").select(docs.columns)
+    """Keep the documents that hold no benchmark item of five words or more."""
+    found = benchmark_matches(docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text"),
+                              spark.read.parquet(f"{folder}/benchmark.parquet"), key="row_id")
+    leaks = found.where(F.col("item_words") >= LEAST_ITEM_WORDS).select("row_id").distinct()
+    return docs.join(leaks, F.xxhash64(docs.doc_id, docs.text) == leaks.row_id, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
