@@ -31,6 +31,8 @@ from lendscope.llm.text_chunks import ChunkEncoder
 #: Stands for the end-of-word suffix; the byte alphabet has no such character.
 END = "\x00"
 NEVER = 1 << 60
+#: Frequent chunks of text and pairs of tokens that a Python worker remembers.
+CHUNKS, PAIRS = 150_000, 100_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -71,7 +73,7 @@ class BacktrackingEncoder:
         for token, i in ids.items():
             self.matches.add_word(token, i)
         self.matches.make_automaton()
-        self.compatible = lru_cache(500_000)(self._compatible)
+        self.compatible = lru_cache(PAIRS)(self._compatible)
 
     def _marked(self, token: str) -> str:
         return token[:-len(self.suffix)] + END if self.suffix and token.endswith(self.suffix) else token
@@ -163,7 +165,7 @@ class OffsetDecoder:
 @lru_cache(2)
 def load_coder(path: str) -> tuple[ChunkEncoder, OffsetDecoder]:
     """The encoder and decoder of a vocabulary file, built once for each Python worker."""
-    return ChunkEncoder(BacktrackingEncoder(path).encode_many), OffsetDecoder(path)
+    return ChunkEncoder(BacktrackingEncoder(path).encode_many, CHUNKS), OffsetDecoder(path)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
