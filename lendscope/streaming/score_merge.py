@@ -22,11 +22,13 @@ from lendscope.sources.tables import SCORE_RUN_SCHEMA, table_path
 
 def merge_score_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                        file_glob: str = "*.parquet", files_per_batch: int = 1) -> None:
-    """Run the merge stream over every file now in ``source_dir`` and stop."""
+    """Run the merge stream over every file now in ``source_dir`` and stop.
+
+    ``file_glob`` selects files, or folders of part files, and must have a wildcard.
+    """
     stream = (spark.readStream.schema(SCORE_RUN_SCHEMA)
-              .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+              .parquet(f"{source_dir}/{file_glob}"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         latest_scores(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
@@ -56,5 +58,6 @@ def score_table_merge(spark: SparkSession, folder: str, table: str | None = None
     checkpoint = checkpoint or f"{run}/stream"
     source = table_path(folder, "score_runs")
     directory, name = source.rsplit("/", 1)
-    merge_score_stream(spark, directory, table, checkpoint, file_glob=name)
+    # Only a path with a wildcard may lead to a single file as well as to a folder.
+    merge_score_stream(spark, directory, table, checkpoint, file_glob=f"[{name[0]}]{name[1:]}")
     return read_score_table(spark, table)

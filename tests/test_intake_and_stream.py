@@ -62,3 +62,10 @@ def test_stream_merge_is_restart_safe(spark):
 def test_stream_query_matches_sql(spark):
     folder = data_dir("sf0.01")
     assert_matches_sql(score_merge.score_table_merge(spark, folder), folder, "score_table_merge")
+
+
+def test_stream_reads_a_table_kept_as_a_folder_of_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="parted-")
+    rows = spark.range(40).selectExpr("id % 2 run_id", "'m' model", "id loan_id", "id / 40 score", "timestamp'2018-11-01' scored_at")
+    rows.repartition(3).write.parquet(f"{folder}/score_runs.parquet")
+    assert score_merge.score_table_merge(spark, folder).count() == 40
