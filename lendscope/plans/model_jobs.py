@@ -257,10 +257,10 @@ def segment_loans(spark: SparkSession, folder: str, k: int = 5, seed: int = 42)
     vec = VectorAssembler(inputCols=[f"{c}__z" for c in used], outputCol="features").transform(scaled)
     model = BisectingKMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vec)
     seg = model.transform(vec).select("loan_id", "segment", *cols)
-    sizes = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("loans"))
-    means = unpivot(seg, ["segment"], cols).groupBy("segment", "column_name").agg(F.avg("value").alias("mean"))
-    return means.join(sizes, "segment").select(F.col("segment").cast("int").alias("segment"), "column_name",
-                                               "loans", "mean")
+    # Averages side by side read each loan once; the long form is made from one row per segment.
+    means = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("loans"), *[F.avg(c).alias(c) for c in cols])
+    return unpivot(means, ["segment", "loans"], cols, value_col="mean").select(
+        F.col("segment").cast("int").alias("segment"), "column_name", "loans", "mean")
 
 
 # Inputs of the compact job.
