@@ -3,20 +3,23 @@
 Loans cluster on a few hot entities (one branch can hold a tenth of all
 loans). Aggregating by entity is safe because partial aggregation collapses
 a hot key before the shuffle. Encoding loans is a join of the loan table
-with a lookup that has one row per entity; Spark picks the join from the
-lookup's size in bytes.
+with a lookup that has one row per entity. Loans are never sorted for it:
+every task holds a small lookup whole, and its share of a large one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.quantiles import exact_quantiles
 
 TIER_LABELS = ("Low", "Med", "High")
+#: Entities of one ID column that every task can hold; the lookup of more is dealt among the tasks, and the loans with it.
+HELD_ENTITIES = 1_000_000
 
 
 def entity_profile(loans: DataFrame, id_columns: Sequence[str], amount_col: str,
@@ -68,16 +71,30 @@ def attach_by_entity(loans: DataFrame, table: DataFrame, id_columns: dict[str, s
 
     ``id_columns`` maps an ID column of ``loans`` to the output prefix; each
     value column ``v`` becomes ``<prefix>_<v>``. Loans with a NULL or unseen
-    ID get NULLs. Every join reads ``table``, so it should be stored.
+    ID get NULLs. Every join reads ``table``, so it should be stored. Large
+    lookups come first, while the loans that move for them have few columns.
     """
+    sizes = {r["entity"]: r["count"] for r in table.groupBy("entity").count().collect()}
     out = loans
-    for col, prefix in id_columns.items():
+    for col, prefix in sorted(id_columns.items(), key=lambda c: -sizes.get(c[0], 0)):
         lookup = table.where(F.col("entity") == col).select(
             F.col("entity_value").alias(col), *[F.col(v).alias(f"{prefix}_{v}") for v in value_columns])
-        out = out.join(lookup, col, "left")
+        out = out.join(lookup.hint("broadcast" if sizes.get(col, 0) <= HELD_ENTITIES else "shuffle_hash"), col, "left")
     return out
 
 
+def packed_tiers(columns: Sequence[str]) -> Column:
+    """Several tiers of an entity as one number, two bits each; 0 stands for NULL."""
+    labels = F.array(*map(F.lit, TIER_LABELS))
+    places = [F.coalesce(F.array_position(labels, F.col(c)), F.lit(0)).cast("int") for c in columns]
+    return reduce(Column.__add__, [F.shiftleft(place, 2 * i) for i, place in enumerate(places)])
+
+
+def unpacked_tier(packed: str, place: int) -> Column:
+    """The tier at a place of :func:`packed_tiers`."""
+    return F.get(F.array(F.lit(None).cast("string"), *map(F.lit, TIER_LABELS)), F.shiftright(F.col(packed), 2 * place).bitwiseAND(3))
+
+
 def modes(loans: DataFrame, table: DataFrame, id_columns: Sequence[str],
           value_columns: Sequence[str]) -> dict[tuple[str, str], str]:
     """The most frequent non-NULL value among ``loans`` by ID column and value column, lowest text on a tie.

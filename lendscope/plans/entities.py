@@ -48,17 +48,18 @@ def apply_entity_tiers(loans: DataFrame, tier_table: DataFrame, id_columns=ENTIT
     by default all of them do.
     """
     prefixes = {c: ENTITY_PREFIX[c] for c in id_columns}
-    tier_table = stored(tier_table)
+    tier_table = stored(tier_table.withColumn("tiers", entities.packed_tiers(list(TIER_METRICS))))
     fill = entities.modes(loans if fill_from is None else loans.where(fill_from), tier_table, id_columns, list(TIER_METRICS))
-    out = entities.attach_by_entity(loans, tier_table, prefixes, list(TIER_METRICS))
-    return out.withColumns({f"{p}_{t}": F.coalesce(F.col(f"{p}_{t}"), F.lit(fill.get((c, t))))
-                            for c, p in prefixes.items() for t in TIER_METRICS})
+    out = entities.attach_by_entity(loans, tier_table, prefixes, ["tiers"])
+    return out.withColumns({f"{p}_{t}": F.coalesce(entities.unpacked_tier(f"{p}_tiers", i), F.lit(fill.get((c, t))))
+                            for c, p in prefixes.items() for i, t in enumerate(TIER_METRICS)}).drop(*[f"{p}_tiers" for p in prefixes.values()])
 
 
 def entity_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every loan's six entity IDs replaced by rate, volume and amount tiers fitted on labelled loans."""
-    tiers = fit_entity_tiers(labelled_loans(spark, folder))
-    out = apply_entity_tiers(all_loans(spark, folder).select("loan_id", *ENTITY_COLUMNS), tiers)
+    # Stored, so that copies of loans are dropped once for all steps.
+    loans = stored(all_loans(spark, folder).select("loan_id", "source", "label", "disbursed_amount", *ENTITY_COLUMNS))
+    out = apply_entity_tiers(loans, fit_entity_tiers(loans.where(F.col("source") == "train")))
     return out.select("loan_id", *[f"{ENTITY_PREFIX[c]}_{t}" for c in ENTITY_COLUMNS for t in TIER_METRICS])
 
 
