@@ -114,6 +114,25 @@ def test_free_text_can_be_a_category(spark):
     assert {n: v for n, v in zip(names, vector.toArray()) if v} == {"loan_id": 41, "employer=common 01": 1, "side=y": 1}
 
 
+def test_indexed_levels_give_the_same_vectors(spark):
+    """Rare, new and missing levels included; the kept columns hold no text."""
+    rows = [(i, None if i % 9 == 0 else float(i), None if i % 7 == 0 else f"level {i % 70}") for i in range(500)]
+    df = spark.createDataFrame(rows, "loan_id long, amount double, employer string")
+    for impute, indicators in (("sentinel", False), ("mean", True)):
+        spec = learners.FeatureSpec(["amount"], ["employer"], impute, indicators)
+        design = learners.fit_design(df.where("loan_id < 400"), spec)
+        indexed = learners.index_levels(design, df, spec)
+        assert dict(indexed.dtypes) == {"loan_id": "bigint", "amount": "double", "employer__idx": "smallint"}
+        whole, parts = learners.apply_design(design, df, spec), learners.assemble(design, indexed, spec)
+        assert parts.schema["features"].metadata == whole.schema["features"].metadata
+        assert {r["loan_id"]: r["features"] for r in parts.collect()} == {r["loan_id"]: r["features"] for r in whole.collect()}
+
+
+def test_partitions_of_the_matrix_stay_few():
+    """Each partition sends histograms of its own in every round, so 27 million loans get dozens and not hundreds."""
+    assert [models.partitions_for(n) for n in (0, 100_000, 2_700_000, 27_000_000)] == [2, 5, 12, 36]
+
+
 def test_lasso_keeps_an_intercept(spark):
     coef = model_jobs.lasso_logistic_cv(spark, SMALL, penalties=[0.001, 0.01]).toPandas()
     terms = set(coef["term"])
