@@ -1,5 +1,6 @@
 import pytest
 
+from lendscope.functions import tenure
 from lendscope.plans import loan_columns as lc
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
@@ -16,3 +17,14 @@ JOBS = ["parse_loan_dates", "age_in_months", "age_in_years", "replace_invalid_ag
 def test_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_matches_sql(getattr(lc, name)(spark, folder), folder, name)
+
+
+def test_tenure_text_is_searched_outside_conditions():
+    """Spark shares a search between years and months only if no condition guards it."""
+    for column in (tenure.tenure_months("t"), tenure.tenure_years("t")):
+        assert str(column).count("regexp_extract_all") == 2 and "CASE" not in str(column)
+
+
+def test_tenure_needs_years_and_months(spark):
+    rows = spark.createDataFrame([("1yrs 11mon",), ("3yrs",), ("none",), (None,)], "t string")
+    assert [r[0] for r in rows.select(tenure.tenure_months("t")).collect()] == [23, None, None, None]
