@@ -83,8 +83,8 @@ def grid_tuning_job(spark: SparkSession, folder: str, grid: str = "main", nround
     done = _done(spark, path, GRID_TRIAL_SCHEMA)
     finished = set() if done is None else {r["trial"] for r in done.select("trial").collect()}
     prep = models.prepare_matrix(spark, folder, seed=seed)
-    train = prep.matrix.where(F.col("split") == "train")
-    holdout = prep.matrix.where(F.col("split") == "holdout")
+    train = prep.part("train")
+    holdout = prep.part("holdout")
     for t in trials:
         if t["trial"] in finished:
             continue
@@ -122,7 +122,7 @@ def random_search_job(spark: SparkSession, folder: str, n: int = 100, k: int = 5
     """
     picked = sample_grid(spark, folder, n, seed).collect()
     prep = models.prepare_matrix(spark, folder, p=1.0, seed=seed)
-    data = sampling.kfold(prep.matrix.where(F.col("split") == "train").select("loan_id", "label", "features"),
+    data = sampling.kfold(prep.part("train").select("loan_id", "label", "features"),
                           "loan_id", k, ["label"], seed)
     data = cut_lineage(data)
     rows = []
@@ -180,8 +180,8 @@ def adaptive_tuning_job(spark: SparkSession, folder: str, init_points: int = 10,
     done = _done(spark, path, ADAPTIVE_SCHEMA)
     history = [] if done is None else sorted(done.collect(), key=lambda r: r["round"])
     prep = models.prepare_matrix(spark, folder, seed=seed, with_rate_tiers=False)
-    train = prep.matrix.where(F.col("split") == "train")
-    holdout = prep.matrix.where(F.col("split") == "holdout")
+    train = prep.part("train")
+    holdout = prep.part("holdout")
     draws = rng.random((init_points + n_iter, len(names)))
     pool = rng.random((candidates, len(names)))
     for rnd in range(len(history) + 1, init_points + n_iter + 1):
@@ -224,7 +224,7 @@ def random_forest_search(spark: SparkSession, folder: str, trees: Sequence[int]
     trees, then the smallest values.
     """
     prep = models.prepare_matrix(spark, folder, seed=seed)
-    data = sampling.kfold(prep.matrix.where(F.col("split") == "train").select(
+    data = sampling.kfold(prep.part("train").select(
         "loan_id", F.col("label").cast("double").alias("label"), "features"), "loan_id", k, ["label"], seed)
     data = cut_lineage(data)
     rows = []
@@ -255,7 +255,7 @@ def kappa_model_selection(spark: SparkSession, folder: str, repeats: int = 2, k:
         candidates.append(("boosted_trees", "eta=0.3,depth=6,rounds=50",
                            GBTClassifier(maxIter=50, maxDepth=6, stepSize=0.3, seed=seed)))
     prep = models.prepare_matrix(spark, folder, seed=seed)
-    base = prep.matrix.where(F.col("split") == "train").select(
+    base = prep.part("train").select(
         "loan_id", F.col("label").cast("double").alias("label"), "features")
     folds = cut_lineage(sampling.repeated_kfold(base, "loan_id", k, repeats, ["label"], seed))
     rows = []

@@ -128,6 +128,18 @@ def test_indexed_levels_give_the_same_vectors(spark):
         assert {r["loan_id"]: r["features"] for r in parts.collect()} == {r["loan_id"]: r["features"] for r in whole.collect()}
 
 
+def test_only_training_loans_are_dealt_out(spark):
+    """Other loans are scored where they are stored."""
+    prep = models.prepare_matrix(spark, SMALL)
+    plan = prep.part("holdout", "score")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "InMemoryTableScan" not in plan
+    assert {r["split"] for r in prep.train.select("split").distinct().collect()} == {"train"}
+    splits = [{r["loan_id"]: r["features"] for r in prep.part(s).collect()} for s in ("train", "holdout", "score")]
+    assert splits[0] | splits[1] | splits[2] == {r["loan_id"]: r["features"] for r in prep.matrix.collect()}
+    assert all(splits) and sum(map(len, splits)) == prep.matrix.count()
+    prep.release()
+
+
 def test_partitions_of_the_matrix_stay_few():
     """Each partition sends histograms of its own in every round, so 27 million loans get dozens and not hundreds."""
     assert [models.partitions_for(n) for n in (0, 100_000, 2_700_000, 27_000_000)] == [2, 5, 12, 36]
