@@ -8,6 +8,8 @@ import glob
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -140,6 +142,15 @@ def test_only_training_loans_are_dealt_out(spark):
     prep.release()
 
 
+def test_scores_are_counted_over_all_batches_of_a_task():
+    """One tree of a single leaf: all rows have the same score, so there is one count for each part."""
+    one = np.zeros(1, int)
+    leaf = learners.TreeTable(one, one, np.zeros(1), np.zeros((1, 1), bool), one, one, np.zeros(1), 0)
+    batch = pd.DataFrame({"part": ["a", "a", "b"], "_x": [np.zeros(1)] * 3, "_y": [1, 0, 0]})
+    out = pd.concat(learners.step_counter(leaf, [1], ["part"])(iter([batch] * 4)))
+    assert out[["part", "round", "pos", "neg"]].values.tolist() == [["a", 1, 4, 4], ["b", 1, 0, 4]]
+
+
 def test_partitions_of_the_matrix_stay_few():
     """Each partition sends histograms of its own in every round, so 27 million loans get dozens and not hundreds."""
     assert [models.partitions_for(n) for n in (0, 100_000, 2_700_000, 27_000_000)] == [2, 5, 12, 36]
