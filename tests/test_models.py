@@ -151,6 +151,14 @@ def test_scores_are_counted_over_all_batches_of_a_task():
     assert out[["part", "round", "pos", "neg"]].values.tolist() == [["a", 1, 4, 4], ["b", 1, 0, 4]]
 
 
+def test_leak_check_splits_the_loans_once(spark, monkeypatch):
+    splits, split = [], models.split_loans
+    monkeypatch.setattr(models, "split_loans", lambda *a, **k: splits.append(split(*a, **k)) or splits[-1])
+    rows = models.entity_rate_holdout_leak(spark, SMALL, learners.BoostParams(max_depth=1, nrounds=1)).collect()
+    assert len(splits) == 1 and [r["fitted_on"] for r in rows] == ["training", "all"]
+    assert rows[0]["train_loans"] == rows[1]["train_loans"] == splits[0].where("split = 'train'").count()
+
+
 def test_partitions_of_the_matrix_stay_few():
     """Each partition sends histograms of its own in every round, so 27 million loans get dozens and not hundreds."""
     assert [models.partitions_for(n) for n in (0, 100_000, 2_700_000, 27_000_000)] == [2, 5, 12, 36]
