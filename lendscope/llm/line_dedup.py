@@ -76,8 +76,9 @@ def _drop_in_batch(docs: DataFrame, runs: LineRuns, min_chars: int, last: bool)
     shared = (keys.join(fresh.select("h1", "h2", F.lit(True).alias("fresh")), ["h1", "h2"], "left")
               .where("fresh is null or first_id < last_id")
               .select("h1", "h2", F.when(F.col("fresh"), F.col("first_id")).alias("keeper")))
-    drops = (lines.join(shared, ["h1", "h2"]).where("keeper is null or order_id > keeper")
-             .groupBy("order_id", "text_id").agg(F.collect_set("at").alias("dropped")))
+    # Stored, so that Spark knows their size: if they are few, the texts needn't move to meet them.
+    drops = stored(lines.join(shared, ["h1", "h2"]).where("keeper is null or order_id > keeper")
+                   .groupBy("order_id", "text_id").agg(F.collect_set("at").alias("dropped")), "dropped-lines")
     if not last:
         runs.add(fresh)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
